@@ -15,7 +15,7 @@ from pyspark.sql.utils import AnalysisException
 from calltrail.functions.time import START
 from calltrail.operators.changefeed import final_state, timeline, versions
 from calltrail.operators.joins import skew_join
-from calltrail.storage import job_dir, read_table
+from calltrail.storage import job_dir, read_table, shared_dir
 
 ACCOUNT_COLUMNS = [
     "account_id",
@@ -91,6 +91,7 @@ def merge_account_changes(accounts: DataFrame, changes: DataFrame, state_dir: st
     Updates for unknown accounts are written to ``<state_dir>/quarantine``.
     """
     spark = accounts.sparkSession
+    shared_dir(spark)  # checkpoints below go to the session's shared folder
     log = _read_or_none(spark, f"{state_dir}/change_log")
     runs = _read_or_none(spark, f"{state_dir}/versions")
     incoming = changes.dropDuplicates(["change_id"])

@@ -17,7 +17,7 @@ from calltrail.operators.joins import (
     DEFAULT_SPLIT_ROWS,
     split_product_join,
 )
-from calltrail.schema import CDR_COLUMNS, DIMENSIONS, MEASURES
+from calltrail.schema import CDR_COLUMNS, DIMENSIONS, MEASURES, conform
 from calltrail.storage import read_table
 
 KEY = "imsi"
@@ -248,6 +248,10 @@ def run_period_counts_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return period_counts(_events(spark, tables_dir), "day")
 
 
+def run_conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conform(_events(spark, tables_dir))
+
+
 def run_period_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return period_key(_events(spark, tables_dir))
 
@@ -348,6 +352,10 @@ PERIOD_COUNTS_DAY_SQL = (
     "SELECT imsi, CAST(callEventStartTimeStamp AS DATE) AS period, count(*) AS events "
     "FROM call_events GROUP BY ALL"
 )
+CONFORM_SCHEMA_SQL = (
+    "SELECT imsi, callEventStartTimeStamp, callEventDuration, dataVolumeIncoming, "
+    "dataVolumeOutgoing, chargeAmount, callingNumber, locationArea, cellId FROM call_events"
+)
 PERIOD_KEY_SQL = "SELECT *, callEventStartTimeStamp AS period FROM call_events"
 JOIN_MEASURE_STATS_SQL = (
     f"SELECT imsi AS imsi_id, {_ALL_STATS_SQL} "

@@ -25,6 +25,7 @@ CASES = [
     (P.run_period_counts, P.PERIOD_COUNTS_SQL),
     (P.run_period_counts_day, P.PERIOD_COUNTS_DAY_SQL),
     (P.run_period_key, P.PERIOD_KEY_SQL),
+    (P.run_conform_schema, P.CONFORM_SCHEMA_SQL),
     (P.run_join_measure_stats, P.JOIN_MEASURE_STATS_SQL),
     (P.run_subscriber_profile, P.SUBSCRIBER_PROFILE_SQL),
     (P.run_subscriber_profile_day, P.SUBSCRIBER_PROFILE_DAY_SQL),
@@ -113,3 +114,11 @@ def test_golden_single_blocks_keep_null_subscriber(golden):
     assert rows[None].duration_sum == 30
     counts = {(r.imsi, r.callingNumber): r.events for r in P.calling_number_counts(golden).collect()}
     assert counts[("001", "0701")] == 2 and counts[("001", None)] == 1
+
+
+def test_conform_rejects_missing_column(spark, small_dir):
+    from calltrail.schema import MissingColumnError, conform
+
+    events = spark.read.parquet(f"{small_dir}/call_events.parquet").drop("cellId")
+    with pytest.raises(MissingColumnError, match="cellId"):
+        conform(events)
