@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+import re
+
 import pytest
 
 from calltrail.plans import accounts, cells, deliveries, profile, usage
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 @pytest.fixture()
@@ -18,19 +25,21 @@ def events(spark, small_dir):
 
 def test_profile_is_one_scan_and_no_join(events):
     plan = _plan(profile.subscriber_profile(events))
-    assert plan.count("FileScan parquet") == 1
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
     assert "Join" not in plan
 
 
 def test_profile_reads_only_its_columns(events):
     plan = _plan(profile.subscriber_profile(events))
+    schema = plan[plan.index("ReadSchema:") :].splitlines()[0]
     for unused in ("extensions", "switch_id", "record_type", "received_at"):
-        assert unused not in plan
+        assert unused not in schema
 
 
 def test_filters_reach_the_scan(events):
     plan = _plan(usage.recent_profile(events))
-    assert "PushedFilters: [IsNotNull(imsi), IsNotNull(callEventStartTimeStamp)" in plan
+    pushed = plan[plan.index("PushedFilters:") :].splitlines()[0]
+    assert "IsNotNull(imsi)" in pushed and "GreaterThanOrEqual(callEventStartTimeStamp" in pushed
 
 
 @pytest.mark.parametrize(
