@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from calltrail.functions.columns import rename_key
 from calltrail.functions.time import period_of, with_period
 from calltrail.operators.aggregates import distinct_count, summarize, value_counts
 from calltrail.operators.joins import (
@@ -129,21 +130,48 @@ def subscriber_profile(
     return summarize(rec, KEY, MEASURES, distinct).withColumnRenamed(KEY, OUT_KEY)
 
 
+def join_blocks(blocks: list[DataFrame], key: str = KEY, output_key: str = OUT_KEY) -> DataFrame:
+    """Per-key blocks (one row per key each) joined side by side on ``key``.
+
+    Joining by column name keeps a single key column, so no key copies are left to
+    drop; the key is then renamed to ``output_key``. Each block has one row per key,
+    so no key can hold more than one row per side: the joins cannot be skewed.
+    """
+    out = blocks[0]
+    for block in blocks[1:]:
+        out = out.join(block, key, "inner")
+    return rename_key(out, key, output_key)
+
+
+def join_distinct_counts(events: DataFrame, grain: str = "timestamp") -> DataFrame:
+    """The subscriber profile assembled from separate blocks: the four measure blocks,
+    then the four distinct counts, joined on the subscriber (the unfused form)."""
+    rec = _records(events, grain).filter(F.col(KEY).isNotNull())
+    blocks = [summarize(rec, KEY, [m], []) for m in MEASURES]
+    blocks += [distinct_count(rec, KEY, c, n) for c, n in DIMENSIONS + [("period", "n_periods")]]
+    return join_blocks(blocks)
+
+
 def feature_table(
     events: DataFrame,
     grain: str = "timestamp",
     split_rows: int = DEFAULT_SPLIT_ROWS,
     max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """The profile of each subscriber crossed with its four frequency tables.
 
     A subscriber yields (numbers x areas x cells x periods) rows, a null value counting
     as a group. Frequency tables are joined from the smallest dimension to the largest;
     a subscriber with more than ``split_rows`` groups in a dimension has that join
-    split over several tasks (see :func:`split_product_join`).
+    split over several tasks (see :func:`split_product_join`). A precomputed
+    ``profile`` (keyed ``imsi_id``) can be passed instead of computing it.
     """
     rec = _records(events, grain).filter(F.col(KEY).isNotNull())
-    profile = summarize(rec, KEY, MEASURES, DIMENSIONS + [("period", "n_periods")])
+    if profile is None:
+        profile = summarize(rec, KEY, MEASURES, DIMENSIONS + [("period", "n_periods")])
+    else:
+        profile = rename_key(profile, OUT_KEY, KEY)
     out = profile
     for dim, count_name in FREQUENCY_TABLES:
         counts = value_counts(rec, KEY, dim, name=count_name)
@@ -268,6 +296,15 @@ def run_subscriber_profile_day(spark: SparkSession, tables_dir: str) -> DataFram
     return subscriber_profile(_events(spark, tables_dir), "day")
 
 
+def run_join_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return join_distinct_counts(_events(spark, tables_dir))
+
+
+def run_join_frequency_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    events = _events(spark, tables_dir)
+    return feature_table(events, profile=join_distinct_counts(events))
+
+
 def run_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_table(_events(spark, tables_dir))
 

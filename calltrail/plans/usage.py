@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from calltrail.functions.stats import measure_stats
@@ -242,6 +242,65 @@ def period_pivot(events: DataFrame, grain: str = "day", values: Sequence | None
     return pivot_stats(events, "imsi", period_of(grain), "callEventDuration", values)
 
 
+# The 60 days before the recent window, as the baseline of a usage trend.
+PRIOR_START = "2024-01-02 00:00:00"
+
+
+def _days_between(start: str, end: str) -> Column:
+    return F.datediff(F.lit(end).cast("date"), F.lit(start).cast("date"))
+
+
+def usage_trend(
+    events: DataFrame,
+    prior_start: str = PRIOR_START,
+    recent_start: str = RECENT_START,
+    end: str = RECENT_END,
+) -> DataFrame:
+    """Per subscriber: usage in the recent window against the window before it.
+
+    A falling rate of use is a churn signal. ``events_trend`` is the recent daily
+    event rate divided by the prior daily rate (null without prior events); all
+    windows are [start, end) on the start time, and one pass computes both.
+    """
+    recent = in_range(START, recent_start, end)
+    prior = in_range(START, prior_start, recent_start)
+    rec = events.filter(F.col("imsi").isNotNull() & (recent | prior))
+    d, c = F.col("callEventDuration"), F.col("chargeAmount")
+    out = rec.groupBy("imsi").agg(
+        F.count_if(prior).alias("events_prior"),
+        F.count_if(recent).alias("events_recent"),
+        F.sum(F.when(prior, d)).alias("duration_prior"),
+        F.sum(F.when(recent, d)).alias("duration_recent"),
+        F.sum(F.when(prior, c)).alias("charge_prior"),
+        F.sum(F.when(recent, c)).alias("charge_recent"),
+    )
+    rate_recent = F.col("events_recent") / _days_between(recent_start, end)
+    rate_prior = F.col("events_prior") / _days_between(prior_start, recent_start)
+    return out.withColumn("events_trend", rate_recent / F.nullif(rate_prior, F.lit(0.0)))
+
+
+def activity_gaps(events: DataFrame, as_of: str = "2024-04-01") -> DataFrame:
+    """Per subscriber: first and last active day, active days, the longest run of
+    inactive days between two active days, and days from the last active day to
+    ``as_of``. Records are first reduced to one row per (subscriber, day), so the
+    per-subscriber window holds at most one row per calendar day.
+    """
+    days = (
+        events.filter(F.col("imsi").isNotNull() & F.col(START).isNotNull())
+        .select("imsi", F.to_date(START).alias("day"))
+        .distinct()
+    )
+    w = Window.partitionBy("imsi").orderBy("day")
+    gaps = days.withColumn("_gap", F.datediff("day", F.lag("day").over(w)) - 1)
+    return gaps.groupBy("imsi").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.coalesce(F.max("_gap"), F.lit(0)).alias("longest_gap_days"),
+        F.datediff(F.lit(as_of).cast("date"), F.max("day")).alias("days_since_last"),
+    )
+
+
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "call_events")
 
@@ -294,6 +353,14 @@ def run_top_calling_numbers_global(spark: SparkSession, tables_dir: str) -> Data
     return top_calling_numbers_global(_events(spark, tables_dir))
 
 
+def run_usage_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage_trend(_events(spark, tables_dir))
+
+
+def run_activity_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity_gaps(_events(spark, tables_dir))
+
+
 def run_approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_counts(_events(spark, tables_dir))
 
@@ -448,3 +515,30 @@ SELECT CAST(row_number() OVER (ORDER BY subscribers DESC, events DESC, callingNu
        callingNumber, subscribers, events
 FROM c ORDER BY rank LIMIT 100
 """
+
+USAGE_TREND_SQL = """
+WITH r AS (
+  SELECT *, callEventStartTimeStamp >= TIMESTAMP '2024-03-02' AS recent FROM call_events
+  WHERE imsi IS NOT NULL AND callEventStartTimeStamp >= TIMESTAMP '2024-01-02'
+    AND callEventStartTimeStamp < TIMESTAMP '2024-04-01'),
+a AS (
+  SELECT imsi,
+    count(*) FILTER (WHERE NOT recent) AS events_prior,
+    count(*) FILTER (WHERE recent) AS events_recent,
+    CAST(sum(callEventDuration) FILTER (WHERE NOT recent) AS BIGINT) AS duration_prior,
+    CAST(sum(callEventDuration) FILTER (WHERE recent) AS BIGINT) AS duration_recent,
+    CAST(sum(chargeAmount) FILTER (WHERE NOT recent) AS DECIMAL(28,4)) AS charge_prior,
+    CAST(sum(chargeAmount) FILTER (WHERE recent) AS DECIMAL(28,4)) AS charge_recent
+  FROM r GROUP BY imsi)
+SELECT *, (events_recent / 30.0) / NULLIF(events_prior / 60.0, 0) AS events_trend FROM a
+"""
+
+ACTIVITY_GAPS_SQL = """
+WITH d AS (
+  SELECT DISTINCT imsi, CAST(callEventStartTimeStamp AS DATE) AS day FROM call_events
+  WHERE imsi IS NOT NULL AND callEventStartTimeStamp IS NOT NULL),
+g AS (SELECT *, day - lag(day) OVER (PARTITION BY imsi ORDER BY day) - 1 AS gap FROM d)
+SELECT imsi, min(day) AS first_day, max(day) AS last_day, count(*) AS active_days,
+       coalesce(max(gap), 0) AS longest_gap_days, DATE '2024-04-01' - max(day) AS days_since_last
+FROM g GROUP BY imsi
+"""

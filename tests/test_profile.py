@@ -30,6 +30,7 @@ CASES = [
     (P.run_subscriber_profile, P.SUBSCRIBER_PROFILE_SQL),
     (P.run_subscriber_profile_day, P.SUBSCRIBER_PROFILE_DAY_SQL),
     (P.run_subscriber_dimension_counts, P.SUBSCRIBER_DIMENSION_COUNTS_SQL),
+    (P.run_join_distinct_counts, P.SUBSCRIBER_PROFILE_SQL),
 ]
 
 
@@ -122,3 +123,23 @@ def test_conform_rejects_missing_column(spark, small_dir):
     events = spark.read.parquet(f"{small_dir}/call_events.parquet").drop("cellId")
     with pytest.raises(MissingColumnError, match="cellId"):
         conform(events)
+
+
+def test_joined_blocks_equal_fused_profile_and_features(spark, small_dir):
+    events = spark.read.parquet(f"{small_dir}/call_events.parquet")
+    fused, joined = P.subscriber_profile(events), P.join_distinct_counts(events)
+    assert joined.columns == fused.columns
+    assert joined.exceptAll(fused).count() == 0 and fused.exceptAll(joined).count() == 0
+    ft = P.run_join_frequency_tables(spark, small_dir)
+    assert ft.exceptAll(P.feature_table(events)).count() == 0
+
+
+def test_column_helpers(spark, small_dir):
+    from calltrail.functions.columns import drop_join_keys, prefix_columns, rename_key
+
+    block = P.duration_stats(spark.read.parquet(f"{small_dir}/call_events.parquet"))
+    pre = prefix_columns(block, "callEventDuration_")
+    assert pre.columns[0] == "callEventDuration_imsi"
+    assert prefix_columns(block, "x_", exclude=["imsi"]).columns[0] == "imsi"
+    assert rename_key(block, "imsi", "imsi_id").columns[0] == "imsi_id"
+    assert "imsi" not in drop_join_keys(block, ["imsi"]).columns

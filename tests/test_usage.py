@@ -25,6 +25,8 @@ CASES = [
     (U.run_top_cell_per_subscriber, U.TOP_CELL_PER_SUBSCRIBER_SQL),
     (U.run_top_calling_numbers, U.TOP_CALLING_NUMBERS_SQL),
     (U.run_top_calling_numbers_global, U.TOP_CALLING_NUMBERS_GLOBAL_SQL),
+    (U.run_usage_trend, U.USAGE_TREND_SQL),
+    (U.run_activity_gaps, U.ACTIVITY_GAPS_SQL),
     (D.run_cdr_dedupe, D.CDR_DEDUPE_SQL),
     (D.run_file_manifest, D.FILE_MANIFEST_SQL),
     (D.run_arrival_lag_by_day, D.ARRIVAL_LAG_BY_DAY_SQL),
