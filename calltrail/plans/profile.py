@@ -12,14 +12,20 @@ from pyspark.sql import functions as F
 
 from calltrail.functions.columns import rename_key
 from calltrail.functions.time import period_of, with_period
-from calltrail.operators.aggregates import distinct_count, summarize, value_counts
+from calltrail.operators.aggregates import (
+    distinct_count,
+    summarize,
+    summary_columns,
+    value_counts,
+)
 from calltrail.operators.joins import (
     DEFAULT_MAX_SPLIT_KEYS,
     DEFAULT_SPLIT_ROWS,
+    hot_keys,
     split_product_join,
 )
 from calltrail.schema import CDR_COLUMNS, DIMENSIONS, MEASURES, conform
-from calltrail.storage import read_table
+from calltrail.storage import read_table, shared_dir
 
 KEY = "imsi"
 OUT_KEY = "imsi_id"
@@ -33,6 +39,9 @@ FREQUENCY_TABLES: list[tuple[str, str]] = [
 ]
 
 
+_COUNT_NAMES = ["n_calling_numbers", "n_location_areas", "n_cells", "n_periods"]
+
+
 def _records(events: DataFrame, grain: str | None = None) -> DataFrame:
     cols = [F.col(c) for c in CDR_COLUMNS]
     if grain is not None:
@@ -163,27 +172,49 @@ def feature_table(
 
     A subscriber yields (numbers x areas x cells x periods) rows, a null value counting
     as a group. Frequency tables are joined from the smallest dimension to the largest;
-    a subscriber with more than ``split_rows`` groups in a dimension has that join
-    split over several tasks (see :func:`split_product_join`). A precomputed
+    a join step that would give one subscriber more than ``split_rows`` rows is split
+    over several tasks for that subscriber (see :func:`split_product_join`). A precomputed
     ``profile`` (keyed ``imsi_id``) can be passed instead of computing it.
+
+    Building the table runs jobs: the profile is checkpointed to the session's
+    shared folder, and the hot keys of each dimension are read from it.
     """
     rec = _records(events, grain).filter(F.col(KEY).isNotNull())
+    dims = [d for d, _ in FREQUENCY_TABLES]
     if profile is None:
-        profile = summarize(rec, KEY, MEASURES, DIMENSIONS + [("period", "n_periods")])
+        # Groups per dimension, a null value counting as one, for finding hot keys.
+        groups = [
+            (F.count_distinct(F.col(d)) + F.max(F.col(d).isNull().cast("int"))).alias(f"_g_{d}")
+            for d in dims
+        ]
+        stats = summary_columns(MEASURES, DIMENSIONS + [("period", "n_periods")])
+        profile = rec.groupBy(KEY).agg(*stats, *groups)
     else:
         profile = rename_key(profile, OUT_KEY, KEY)
-    out = profile
+        profile = profile.withColumns(
+            {f"_g_{d}": F.col(n) + 1 for d, n in zip(dims, _COUNT_NAMES)}
+        )
+    # The profile is one row per subscriber: materialise it once in the shared
+    # folder, so the hot-key lists and the joins read it instead of recomputing it.
+    spark = rec.sparkSession
+    shared_dir(spark)
+    profile = profile.checkpoint()
+    # The output is a product many times larger than the inputs Spark sizes its
+    # partitions by; an explicit partition count keeps adaptive execution from
+    # merging the join partitions down to the size of the inputs.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    out = profile.drop(*[f"_g_{d}" for d in dims]).repartition(parts, KEY)
+    rows = F.lit(1)
     for dim, count_name in FREQUENCY_TABLES:
         counts = value_counts(rec, KEY, dim, name=count_name)
-        # Groups per subscriber, counted on the frequency table itself so that its
-        # shuffle is shared with the join instead of scanning the input again.
-        sizes = counts.groupBy(KEY).agg(F.count(F.lit(1)).alias("_groups"))
-        out = split_product_join(
-            out, counts, KEY, sizes, "_groups", [dim], split_rows, max_split_keys
-        )
-    profile_cols = [c for c in profile.columns if c != KEY]
-    dims = [c for pair in FREQUENCY_TABLES for c in pair]
-    return out.select(F.col(KEY).alias(OUT_KEY), *profile_cols, *dims)
+        # Output rows of this subscriber after this join: the product of its groups.
+        rows = rows * F.col(f"_g_{dim}")
+        sizes = profile.select(KEY, rows.alias("_rows"))
+        hot = hot_keys(sizes, KEY, "_rows", split_rows, max_split_keys)
+        out = split_product_join(out, counts, KEY, hot, [dim])
+    profile_cols = [c for c in profile.columns if c != KEY and not c.startswith("_g_")]
+    dim_cols = [c for pair in FREQUENCY_TABLES for c in pair]
+    return out.select(F.col(KEY).alias(OUT_KEY), *profile_cols, *dim_cols)
 
 
 def subscriber_dimension_counts(events: DataFrame) -> DataFrame:

@@ -19,11 +19,18 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_to_features(lines: DataFrame, output_path: str, grain: str = "timestamp") -> DataFrame:
-    """Parse export lines, build the feature table, write it to ``output_path`` as
-    Parquet and return the written table."""
+    """Parse export lines into ``<output>/records``, build the feature table from that
+    typed table into ``<output>/features`` and return the written features.
+
+    The feature table reads its input five times (profile and four frequency
+    tables); parsing once and reading the typed columns back is cheaper than
+    splitting every line five times.
+    """
     spark = lines.sparkSession
-    feature_table(parse_export_lines(lines), grain).write.parquet(output_path)
-    return spark.read.parquet(output_path)
+    parse_export_lines(lines).write.parquet(f"{output_path}/records")
+    records = spark.read.parquet(f"{output_path}/records")
+    feature_table(records, grain).write.parquet(f"{output_path}/features")
+    return spark.read.parquet(f"{output_path}/features")
 
 
 def csv_to_profile(lines: DataFrame, output_path: str, grain: str = "timestamp") -> DataFrame:
