@@ -1,0 +1 @@
+"""DataFrame operators: grouped summaries, skew-aware joins, pivots, top-k, change feeds."""

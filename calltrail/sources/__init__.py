@@ -1,0 +1 @@
+"""Readers and writers of call records: export lines, '^'-delimited files, tables."""

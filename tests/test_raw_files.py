@@ -87,3 +87,41 @@ def test_entry_jobs_equal_library_plans(spark, small_dir):
     prof = R.csv_to_profile(lines, job_dir(spark, "profile-test"))
     assert prof.exceptAll(subscriber_profile(parsed)).count() == 0
     assert prof.count() == subscriber_profile(parsed).count()
+
+
+def test_file_reader_edge_cases(spark, tmp_path):
+    # Made-up export file covering the dialect's edge cases.
+    header = "^".join(brute.HEADER)
+    body = [
+        "a^2024-01-01 10:00:00^1^^^1.50^n^la^c",
+        "b^2024-01-01T10:00:00^bad^^^1,50^^^",
+        "^^3^^^^^^",
+        "short",
+        "long^^4^^^^^^^extra",
+        '"q^q"^^5^^^^"say ""hi"""^^',
+        "",
+    ]
+    (tmp_path / "f.csv").write_text("\n".join([header, *body]) + "\n")
+    rows = read_export_files(spark, str(tmp_path)).collect()
+    assert len(rows) == 6
+    by_imsi = {r.imsi: r for r in rows}
+    assert by_imsi["a"].callEventDuration == 1 and float(by_imsi["a"].chargeAmount) == 1.5
+    assert by_imsi["b"].callEventDuration is None and by_imsi["b"].chargeAmount is None
+    assert by_imsi["b"].callEventStartTimeStamp is not None
+    assert by_imsi["short"].callEventStartTimeStamp is None
+    assert by_imsi["long"].callEventDuration == 4
+    assert by_imsi["q^q"].callingNumber == 'say "hi"'
+    assert by_imsi[None].callEventDuration == 3
+
+
+def test_file_reader_can_reject_a_reordered_header(spark, tmp_path):
+    names = brute.HEADER[:]
+    names[3], names[4] = names[4], names[3]
+    (tmp_path / "f.csv").write_text("^".join(names) + "\nx^^1^^^^^^\n")
+    import pytest
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_export_files(spark, str(tmp_path), enforceSchema=False).collect()
+    assert read_export_files(spark, str(tmp_path)).count() == 1
