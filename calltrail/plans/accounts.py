@@ -179,21 +179,24 @@ def event_account_attribution(events: DataFrame, accounts: DataFrame) -> DataFra
 
 def usage_by_plan_asof(events: DataFrame, accounts: DataFrame, changes: DataFrame) -> DataFrame:
     """Events and charge per tariff plan, each event credited to the plan its account
-    had when the event started (null when there is no account or version)."""
-    attributed = attribute_events(events, accounts, START, "chargeAmount")
+    had when the event started (null when there is no account or version).
+
+    The SIM-to-account choice and the account's plan versions are both small per-SIM
+    tables, so they are joined first; the records then meet them in one interval join
+    keyed by SIM, with the heaviest SIMs split over several tasks.
+    """
     hist = account_history(accounts, changes).select(
         "account_id", "valid_from", "valid_to", "tariff_plan"
     )
+    sim_versions = sim_owners(accounts).join(hist, "account_id").drop("matched_closed")
+    rec = events.select(
+        "record_id", "file_name", START, "chargeAmount", F.trim(F.col("imsi")).alias("imsi")
+    )
     in_version = (F.col("valid_from") <= F.col(START)) & (
         F.col("valid_to").isNull() | (F.col(START) < F.col("valid_to"))
     )
     with_plan = skew_join(
-        attributed,
-        hist,
-        "account_id",
-        "left",
-        spread_by=["record_id", "file_name"],
-        condition=in_version,
+        rec, sim_versions, "imsi", "left", spread_by=["record_id", "file_name"], condition=in_version
     )
     return with_plan.groupBy("tariff_plan").agg(
         F.count(F.lit(1)).alias("events"), F.sum("chargeAmount").alias("charge_sum")

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
+import duckdb
+
+TABLES = ["call_events", "cdr_lines", "accounts", "account_changes", "cells", "churn_labels"]
+
 
 def _canon(v):
     if v is None:
@@ -53,3 +58,12 @@ def assert_matches_sql(df, con, sql):
     expected = res.fetchall()
     assert df.columns == names, f"columns differ:\n  got      {df.columns}\n  expected {names}"
     assert_rows_equal(df.collect(), expected, names)
+
+
+def duck_for(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con

@@ -1,18 +1,15 @@
-"""Shared fixtures: one local Spark session, the test tables and a DuckDB connection."""
+"""Shared fixtures: one local Spark session and the folders of test tables."""
 
 from __future__ import annotations
 
 import os
 import sys
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(__file__))
 
-TABLES = ["call_events", "cdr_lines", "accounts", "account_changes", "cells", "churn_labels"]
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -54,12 +51,3 @@ def spark(tmp_path_factory) -> SparkSession:
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck_for(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

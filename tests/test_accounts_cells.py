@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import brute
 import pytest
-from compare import assert_matches_sql, assert_rows_equal
-from conftest import duck_for
+from compare import assert_matches_sql, assert_rows_equal, duck_for
 from pyspark.sql import functions as F
 
 from calltrail.plans import accounts as A

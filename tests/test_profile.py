@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from compare import assert_matches_sql
-from conftest import duck_for
+from compare import assert_matches_sql, duck_for
 from pyspark.sql import functions as F
 
 from calltrail.plans import profile as P
