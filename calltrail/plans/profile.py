@@ -21,7 +21,7 @@ from calltrail.operators.aggregates import (
 from calltrail.operators.joins import (
     DEFAULT_MAX_SPLIT_KEYS,
     DEFAULT_SPLIT_ROWS,
-    hot_keys,
+    hot_keys_by_column,
     split_product_join,
 )
 from calltrail.schema import CDR_COLUMNS, DIMENSIONS, MEASURES, conform
@@ -176,8 +176,8 @@ def feature_table(
     over several tasks for that subscriber (see :func:`split_product_join`). A precomputed
     ``profile`` (keyed ``imsi_id``) can be passed instead of computing it.
 
-    Building the table runs jobs: the profile is checkpointed to the session's
-    shared folder, and the hot keys of each dimension are read from it.
+    Building the table runs two jobs: the profile is checkpointed to the session's
+    shared folder, and the hot keys of every join step are read from it at once.
     """
     rec = _records(events, grain).filter(F.col(KEY).isNotNull())
     dims = [d for d, _ in FREQUENCY_TABLES]
@@ -204,14 +204,17 @@ def feature_table(
     # merging the join partitions down to the size of the inputs.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = profile.drop(*[f"_g_{d}" for d in dims]).repartition(parts, KEY)
-    rows = F.lit(1)
+    # Output rows of a subscriber after each join: the product of its groups so far.
+    rows, sizes = F.lit(1), []
+    for dim in dims:
+        rows = rows * F.col(f"_g_{dim}")
+        sizes.append(rows.alias(f"_rows_{dim}"))
+    hot = hot_keys_by_column(
+        profile.select(KEY, *sizes), KEY, [f"_rows_{d}" for d in dims], split_rows, max_split_keys
+    )
     for dim, count_name in FREQUENCY_TABLES:
         counts = value_counts(rec, KEY, dim, name=count_name)
-        # Output rows of this subscriber after this join: the product of its groups.
-        rows = rows * F.col(f"_g_{dim}")
-        sizes = profile.select(KEY, rows.alias("_rows"))
-        hot = hot_keys(sizes, KEY, "_rows", split_rows, max_split_keys)
-        out = split_product_join(out, counts, KEY, hot, [dim])
+        out = split_product_join(out, counts, KEY, hot[f"_rows_{dim}"], [dim])
     profile_cols = [c for c in profile.columns if c != KEY and not c.startswith("_g_")]
     dim_cols = [c for pair in FREQUENCY_TABLES for c in pair]
     return out.select(F.col(KEY).alias(OUT_KEY), *profile_cols, *dim_cols)
