@@ -1,8 +1,8 @@
 """Per-subscriber features: statistics, distinct counts, frequency tables, feature table.
 
-These are the feature extraction of the original job, with its twelve scans of the
-input fused: all statistics and distinct counts come from one aggregation, and the
-feature table joins that profile with the four frequency tables on the subscriber key.
+All statistics and distinct counts of a subscriber come from one aggregation over
+one scan, rather than one scan and one join per statistic; the feature table joins
+that profile with the four frequency tables on the subscriber key.
 """
 
 from __future__ import annotations
@@ -435,7 +435,7 @@ JOIN_MEASURE_STATS_SQL = (
 
 
 def _profile_sql(period: str, periods_name: str) -> str:
-    # Written as separate aggregates joined on the key, as the original job does, so
+    # Written as separate aggregates joined on the key, the unfused form, so
     # that it checks the fused aggregation.
     return f"""
 WITH e AS (SELECT *, {period} AS period FROM call_events WHERE imsi IS NOT NULL),

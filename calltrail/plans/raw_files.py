@@ -1,7 +1,7 @@
 """Jobs over raw export files: scan, header audit, quarantine, export and entry jobs.
 
-The entry jobs are the original program re-aimed at a cluster: raw '^'-delimited
-call-record files in, a feature table or subscriber profile written out.
+The entry jobs run on a cluster from raw '^'-delimited call-record files to a
+feature table or subscriber profile written out.
 """
 
 from __future__ import annotations
