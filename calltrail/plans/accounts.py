@@ -294,3 +294,78 @@ SELECT a.account_id, a.imsi, u.last_event, coalesce(u.all_time_events, 0) AS all
 FROM accounts a LEFT JOIN u ON u.imsi = a.imsi
 WHERE a.status = 'active' AND a.imsi IS NOT NULL AND coalesce(u.recent, 0) = 0
 """
+
+# Plan and status versions: snapshot rows first, then changes (repeats once) in order;
+# a life starts at the snapshot or at an insert on a missing account; fields keep the
+# last supplied value within a life; an instant's state is that after its last change.
+ACCOUNT_HISTORY_SQL = """
+WITH ch AS (SELECT DISTINCT ON (change_id) * FROM account_changes ORDER BY change_id),
+r AS (
+  SELECT account_id, 'B' AS op, updated_at AS ts, 0 AS seq, CAST(NULL AS BIGINT) AS ord,
+         tariff_plan, status FROM accounts
+  UNION ALL
+  SELECT account_id, op, changed_at, 1, change_id, tariff_plan, status FROM ch),
+e AS (
+  SELECT *, coalesce(last_value(CASE WHEN op IN ('B', 'I') THEN true WHEN op = 'D' THEN false END
+                                IGNORE NULLS) OVER w, false) AS exists_after
+  FROM r WINDOW w AS (PARTITION BY account_id ORDER BY seq, ts, ord
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+b AS (
+  SELECT *, coalesce(lag(exists_after) OVER (PARTITION BY account_id ORDER BY seq, ts, ord), false)
+            AS exists_before FROM e),
+s AS (
+  SELECT *, (op = 'B' OR (op = 'I' AND NOT exists_before)) AS starts,
+         (op = 'B' OR (op IN ('U', 'I') AND (exists_before OR op = 'I'))) AS applied FROM b),
+l AS (
+  SELECT *, sum(CAST(starts AS INT)) OVER (PARTITION BY account_id ORDER BY seq, ts, ord
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS life
+  FROM s),
+f AS (
+  SELECT account_id, seq, ts, ord, exists_after,
+    last_value(CASE WHEN applied THEN tariff_plan END IGNORE NULLS) OVER v AS plan,
+    last_value(CASE WHEN applied THEN status END IGNORE NULLS) OVER v AS st
+  FROM l WINDOW v AS (PARTITION BY account_id, life ORDER BY seq, ts, ord
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+i AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id, seq, ts ORDER BY ord DESC NULLS LAST) AS rn
+    FROM f) WHERE rn = 1),
+k AS (
+  SELECT *, coalesce(lag(exists_after) OVER t, false) AS prev_open,
+    (plan IS DISTINCT FROM lag(plan) OVER t OR st IS DISTINCT FROM lag(st) OVER t) AS differs
+  FROM i WINDOW t AS (PARTITION BY account_id ORDER BY seq, ts)),
+m AS (
+  SELECT *, exists_after AND (NOT prev_open OR differs) AS opens,
+         prev_open AND (NOT exists_after OR differs) AS closes FROM k),
+v AS (
+  SELECT *, first_value(CASE WHEN closes THEN ts END IGNORE NULLS) OVER (
+      PARTITION BY account_id ORDER BY seq, ts ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+    AS valid_to FROM m)
+SELECT account_id, ts AS valid_from, valid_to, plan AS tariff_plan, st AS status,
+       valid_to IS NULL AS is_current
+FROM v WHERE opens
+"""
+
+ACCOUNT_STATE_ASOF_SQL = f"""
+SELECT account_id, tariff_plan, status FROM ({ACCOUNT_HISTORY_SQL})
+WHERE valid_from <= TIMESTAMP '2024-02-15 00:00:00'
+  AND (valid_to IS NULL OR valid_to > TIMESTAMP '2024-02-15 00:00:00')
+"""
+
+USAGE_BY_PLAN_ASOF_SQL = f"""
+WITH o AS (
+  SELECT imsi,
+    coalesce(min(account_id) FILTER (WHERE status <> 'closed'),
+             arg_max(account_id, (activation_date, -account_id)) FILTER (WHERE status = 'closed'))
+      AS account_id
+  FROM accounts WHERE imsi IS NOT NULL GROUP BY imsi),
+h AS ({ACCOUNT_HISTORY_SQL}),
+e AS (
+  SELECT e.callEventStartTimeStamp AS ts, e.chargeAmount, o.account_id
+  FROM call_events e LEFT JOIN o ON o.imsi = trim(e.imsi)),
+p AS (
+  SELECT e.*, h.tariff_plan FROM e LEFT JOIN h
+    ON h.account_id = e.account_id AND h.valid_from <= e.ts AND (h.valid_to IS NULL OR e.ts < h.valid_to))
+SELECT tariff_plan, count(*) AS events, CAST(sum(chargeAmount) AS DECIMAL(28,4)) AS charge_sum
+FROM p GROUP BY tariff_plan
+"""
