@@ -369,3 +369,53 @@ p AS (
 SELECT tariff_plan, count(*) AS events, CAST(sum(chargeAmount) AS DECIMAL(28,4)) AS charge_sum
 FROM p GROUP BY tariff_plan
 """
+
+# Each account's state after all changes: the last row of its timeline, when the
+# account exists then; snapshot-only columns only when its life began at the snapshot.
+ACCOUNT_UPSERT_SQL = """
+WITH ch AS (SELECT DISTINCT ON (change_id) * FROM account_changes ORDER BY change_id),
+r AS (
+  SELECT account_id, 'B' AS op, updated_at AS ts, 0 AS seq, CAST(NULL AS BIGINT) AS ord,
+         tariff_plan, status, msisdn, imsi, monthly_fee FROM accounts
+  UNION ALL
+  SELECT account_id, op, changed_at, 1, change_id, tariff_plan, status, msisdn, imsi, monthly_fee
+  FROM ch),
+e AS (
+  SELECT *, coalesce(last_value(CASE WHEN op IN ('B', 'I') THEN true WHEN op = 'D' THEN false END
+                                IGNORE NULLS) OVER w, false) AS exists_after
+  FROM r WINDOW w AS (PARTITION BY account_id ORDER BY seq, ts, ord
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+b AS (
+  SELECT *, coalesce(lag(exists_after) OVER (PARTITION BY account_id ORDER BY seq, ts, ord), false)
+            AS exists_before FROM e),
+s AS (
+  SELECT *, (op = 'B' OR (op = 'I' AND NOT exists_before)) AS starts,
+         (op = 'B' OR (op IN ('U', 'I') AND (exists_before OR op = 'I'))) AS applied FROM b),
+l AS (
+  SELECT *, sum(CAST(starts AS INT)) OVER (PARTITION BY account_id ORDER BY seq, ts, ord
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS life
+  FROM s),
+f AS (
+  SELECT account_id, seq, ts, ord, exists_after,
+    last_value(CASE WHEN applied THEN tariff_plan END IGNORE NULLS) OVER v AS tariff_plan,
+    last_value(CASE WHEN applied THEN status END IGNORE NULLS) OVER v AS status,
+    last_value(CASE WHEN applied THEN msisdn END IGNORE NULLS) OVER v AS msisdn,
+    last_value(CASE WHEN applied THEN imsi END IGNORE NULLS) OVER v AS imsi,
+    last_value(CASE WHEN applied THEN monthly_fee END IGNORE NULLS) OVER v AS monthly_fee,
+    last_value(CASE WHEN applied THEN ts END IGNORE NULLS) OVER v AS updated_at,
+    first_value(op) OVER v AS opener
+  FROM l WINDOW v AS (PARTITION BY account_id, life ORDER BY seq, ts, ord
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+z AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY seq DESC, ts DESC, ord DESC NULLS LAST)
+      AS rn FROM f) WHERE rn = 1 AND exists_after)
+SELECT z.account_id, z.imsi, z.msisdn,
+  CASE WHEN opener = 'B' THEN a.customer_segment END AS customer_segment, z.tariff_plan,
+  CASE WHEN opener = 'B' THEN a.payment_type END AS payment_type,
+  CASE WHEN opener = 'B' THEN a.activation_date END AS activation_date,
+  CASE WHEN opener = 'B' THEN a.contract_end_date END AS contract_end_date, z.monthly_fee,
+  CASE WHEN opener = 'B' THEN a.home_region END AS home_region,
+  CASE WHEN opener = 'B' THEN a.birth_year END AS birth_year, z.status, z.updated_at
+FROM z LEFT JOIN accounts a USING (account_id)
+"""

@@ -19,6 +19,7 @@ CASES = [
     (C.run_subscriber_mobility, C.SUBSCRIBER_MOBILITY_SQL),
     (A.run_event_account_attribution, A.EVENT_ACCOUNT_ATTRIBUTION_SQL),
     (A.run_inactive_accounts, A.INACTIVE_ACCOUNTS_SQL),
+    (A.run_account_upsert, A.ACCOUNT_UPSERT_SQL),
     (A.run_account_history, A.ACCOUNT_HISTORY_SQL),
     (A.run_account_state_asof, A.ACCOUNT_STATE_ASOF_SQL),
     (A.run_usage_by_plan_asof, A.USAGE_BY_PLAN_ASOF_SQL),
