@@ -77,7 +77,7 @@ def _numeric_features() -> list[str]:
     return ["tenure_days", *COUNT_COLUMNS, *STAT_COLUMNS]
 
 
-def churn_pipeline(seed: int = 7) -> Pipeline:
+def churn_estimator(seed: int = 7) -> Pipeline:
     """Imputation, one-hot account attributes and a gradient-boosted tree classifier."""
     numeric = _numeric_features()
     imputed = [f"{c}_f" for c in numeric]
@@ -106,7 +106,7 @@ def _model_input(features: DataFrame) -> DataFrame:
 def train_churn_model(training_set: DataFrame) -> PipelineModel:
     """Fit the churn pipeline on the labelled rows that are not held out."""
     train = _model_input(training_set.filter(~is_held_out(F.col("account_id"))))
-    return churn_pipeline().fit(train.withColumn("label", F.col("churned").cast("double")))
+    return churn_estimator().fit(train.withColumn("label", F.col("churned").cast("double")))
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
