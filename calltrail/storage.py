@@ -26,10 +26,13 @@ def shared_dir(spark: SparkSession) -> str:
     fresh temporary one, set as its checkpoint folder; a cluster session without
     ``spark.checkpoint.dir`` is an error.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not sc.getCheckpointDir():
+            # Set on the session after the context started: let checkpoints use it too.
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         # The context appends a random subfolder; its parent is the configured one.

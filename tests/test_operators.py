@@ -69,3 +69,12 @@ def test_first_delivery_prefers_earliest_then_smallest_file(spark):
     df = spark.createDataFrame(rows, "record_id long, file_name string, received_at string, note string")
     got = {r.record_id: r.note for r in first_deliveries(df).collect()}
     assert got == {1: "tie, smaller file", 2: "only"}
+
+
+def test_shared_dir_is_the_configured_folder(spark):
+    from calltrail.storage import job_dir, shared_dir
+
+    folder = shared_dir(spark)
+    assert folder == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    assert spark.sparkContext.getCheckpointDir()
+    assert job_dir(spark, "x").startswith(folder + "/x-")
