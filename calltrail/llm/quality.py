@@ -17,8 +17,10 @@ from calltrail.storage import read_table
 
 #: Characters that count as symbols.
 SYMBOLS = "[#*$%&|<>]"
-#: The classes of characters that are compared; the last holds all others.
-CHARACTER_CLASSES = ("[a-z]", "[A-Z]", "[0-9]", "[ \\t-\\r]", "[.,;:!?'\"()-]", "[^\\x00-\\x7F]")
+#: Classes of characters that are compared, besides white space, the bytes that UTF-8
+#: adds for characters beyond ASCII, and all other characters.
+CHARACTER_CLASSES = ("[A-Z]", "[0-9]", "[.,;:!?'\"()-]", SYMBOLS)
+N_CLASSES = len(CHARACTER_CLASSES) + 3
 MIN_WORDS = 50
 #: Percentage of words in repeated three-word windows above which a document fails.
 MAX_REPEATED_PERCENT = 50
@@ -39,10 +41,12 @@ def _measures(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("text", text).withColumn(
         "words", F.array_remove(F.split(F.regexp_replace("text", "[\\t-\\r]", " "), " "), "")
     )
-    classes = [F.length("text") - F.length(F.regexp_replace("text", c + "+", "")) for c in CHARACTER_CLASSES]
-    return docs.withColumns({"n_words": F.size("words").cast("long"), "classes": F.array(*classes)}).withColumn(
-        "classes", F.concat("classes", F.array(F.length("text") - reduce(Column.__add__, [F.get("classes", F.lit(i)) for i in range(len(classes))])))
-    )
+    length = F.length("text")
+    docs = docs.withColumns({"n_words": F.size("words").cast("long"), "word_chars": F.length(F.array_join("words", "")).cast("long")})
+    found = [length - F.length(F.regexp_replace("text", c, "")) for c in CHARACTER_CLASSES]
+    docs = docs.withColumn("classes", F.array(*found, length - F.col("word_chars"), F.octet_length("text") - length))
+    rest = F.col("word_chars") - reduce(Column.__add__, [F.get("classes", F.lit(i)) for i in range(len(found))])
+    return docs.withColumn("classes", F.concat("classes", F.array(rest)))
 
 
 def _repeated_words(docs: DataFrame) -> DataFrame:
@@ -74,7 +78,7 @@ def language_mixes(docs: DataFrame) -> DataFrame:
     counts as the language ''.
     """
     docs = _measures(docs.select("text", F.coalesce("lang", F.lit("")).alias("lang")))
-    sums = [F.sum(F.get("classes", F.lit(i))).cast("double").alias(f"c{i}") for i in range(len(CHARACTER_CLASSES) + 1)]
+    sums = [F.sum(F.get("classes", F.lit(i))).cast("double").alias(f"c{i}") for i in range(N_CLASSES)]
     totals = docs.groupBy("lang").agg(F.sum("n_words").alias("total"), *sums)
     corpus = totals.agg(F.sum("total").alias("corpus"))
     all_classes = reduce(Column.__add__, [F.col(f"c{i}") for i in range(len(sums))])
@@ -110,14 +114,13 @@ def score_quality(docs: DataFrame) -> DataFrame:
     docs = _repeated_words(_measures(docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
     docs = docs.withColumns({
-        "word_chars": F.length(F.array_join("words", "")).cast("long"),
-        "n_symbols": F.regexp_count("text", F.lit(SYMBOLS)).cast("long"),
+        "n_symbols": F.get("classes", F.lit(CHARACTER_CLASSES.index(SYMBOLS))).cast("long"),
         "_lines": lines,
         "lowered": F.transform("words", F.lower),
     }).withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
     docs = docs.drop("_lines", "text", "words").join(F.broadcast(mixes), "lang", "left")
 
-    n_chars = F.aggregate("classes", F.lit(0), lambda a, b: a + b)
+    n_chars = F.aggregate("classes", F.lit(0).cast("long"), lambda a, b: a + b)
     found = F.transform("common", lambda c: (F.size("lowered") - F.size(F.array_remove("lowered", c.word))) / F.size("lowered"))
     rest = lambda shares: F.array(F.greatest(1 - F.aggregate(shares, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
     docs = docs.withColumns({

@@ -41,7 +41,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     Columns: ``part`` (number of the range of documents), ``part_start`` (ids of the
     part before the document), ``doc_id``, ``ids``. ``end_id`` ends each document; a
     null text has nothing else. Documents without an id come first; rows that repeat
-    an id are all written, in the order of their texts.
+    an id are all written, in the order of their texts' hashes.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = word_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
@@ -60,7 +60,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
                 })
                 before += int(starts[-1])
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    order = ["doc_id", F.xxhash64("text")]
+    ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.mapInArrow(encode, "part int, part_start long, doc_id long, ids array<int>").write.options(**FILE_FORMAT).parquet(path)
 
 
