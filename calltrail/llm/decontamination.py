@@ -12,7 +12,6 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -114,18 +113,25 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int =
     blocks = phrase_blocks(benchmark)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded = Phrases(blocks[0].value, width) if len(blocks) == 1 else None
-        for batch in batches:
-            at = 0
-            while at < len(batch):
-                sizes = np.cumsum(pc.binary_length(batch.column("text").slice(at)).fill_null(0).to_numpy(zero_copy_only=False))
-                stop = max(1, int(np.searchsorted(sizes, 8 * SHARD_WORDS)))
-                yield _search_shard(batch.slice(at, stop), loaded, blocks, width)
-                at += stop
+        for shard, found in _searched(batches, blocks, width):
+            yield found.add_column(0, "doc_id", shard.column("doc_id"))
 
     return docs.select("doc_id", "text").mapInArrow(search, FOUND)
 
 
+def _searched(batches: Iterator[pa.RecordBatch], blocks: list[Broadcast], width: int) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """Shards of the documents, each with what was found in it."""
+    loaded = Phrases(blocks[0].value, width) if len(blocks) == 1 else None
+    for batch in batches:
+        at = 0
+        while at < len(batch):
+            sizes = np.cumsum(pc.binary_length(batch.column("text").slice(at)).fill_null(0).to_numpy(zero_copy_only=False))
+            stop = max(1, int(np.searchsorted(sizes, 8 * SHARD_WORDS)))
+            shard = batch.slice(at, stop)
+            yield shard, _search_shard(shard, loaded, blocks, width)
+            at += stop
+
+
 def _search_shard(docs: pa.RecordBatch, loaded: Phrases | None, blocks: list[Broadcast], width: int) -> pa.RecordBatch:
     words = _words(docs.column("text"))
     n_words = np.diff(words.starts)
@@ -152,7 +158,6 @@ def _search_shard(docs: pa.RecordBatch, loaded: Phrases | None, blocks: list[Bro
     for document, (start, end) in zip(owner.tolist(), (edges - starts[owner][:, None]).tolist()):
         spans[document].append({"start": start, "end": end})
     return pa.record_batch({
-        "doc_id": docs.column("doc_id"),
         "n_words": pa.array(n_words),
         "items": pa.array([sorted(items.get(i, ())) for i in range(len(docs))], pa.list_(pa.string())),
         "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
@@ -172,25 +177,28 @@ def cut_words(text: str, spans: list) -> str:
 def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with benchmark passages cut out of their texts, and unchanged columns.
 
-    Documents of which no word remains are dropped; those without a passage stay as
-    they are. ``n_chars``, if there, follows the new text. Documents without an id stay as
-    they are. Rows that repeat an id are expected to repeat its text.
+    Documents of which no word remains are dropped; those without a passage, null
+    texts among them, stay as they are. ``n_chars``, if there, follows the new text.
     """
-    found = find_benchmark_passages(docs, benchmark).where(F.size("spans") > 0)
-    found = found.groupBy("doc_id").agg(F.first("spans").alias("_spans"))
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([t if s is None else cut_words(t, s) for t, s in zip(texts, spans)], dtype=object)
-
-    joined = docs.join(found, "doc_id", "left")
-    changed = F.col("_spans").isNotNull()
-    joined = joined.withColumn("text", F.when(changed, cut("text", "_spans")).otherwise(F.col("text")))
-    joined = joined.where(~changed | F.col("text").rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"))
-    if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        joined = joined.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
-    return joined.select(docs.columns)
+    blocks = phrase_blocks(benchmark)
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, found in _searched(batches, blocks, PHRASE_WORDS):
+            texts, keep = shard.column("text").to_pylist(), np.ones(len(shard), dtype=bool)
+            changed = np.flatnonzero(pc.list_value_length(found.column("spans")).to_numpy())
+            for at in changed.tolist():
+                texts[at] = cut_words(texts[at], found.column("spans")[at].as_py())
+                keep[at] = _WORD.search(texts[at]) is not None
+            names = shard.schema.names
+            shard = shard.set_column(names.index("text"), "text", pa.array(texts, shard.schema.field("text").type))
+            if "n_chars" in names:
+                lengths = shard.column("n_chars").to_pylist()
+                for at in changed.tolist():
+                    lengths[at] = len(texts[at])
+                shard = shard.set_column(names.index("n_chars"), "n_chars", pa.array(lengths, shard.schema.field("n_chars").type))
+            yield shard.filter(pa.array(keep))
+
+    return docs.mapInArrow(remove, docs.schema)
 
 
 def run_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:

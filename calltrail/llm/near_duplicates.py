@@ -113,7 +113,8 @@ def _links(docs: DataFrame, families: DataFrame, width: int, percent: int) -> Da
             yield batch.drop_columns(["text"]).append_column("shingles", shingles)
 
     kind = "doc_id long, component long, blocks long, block long, shingles binary"
-    members = docs.select("doc_id", "text").join(stored(placed, "families"), "doc_id")
+    # Families grow with the corpus, so they are merged with the texts at every size.
+    members = docs.select("doc_id", "text").join(stored(placed, "families").hint("merge"), "doc_id")
     members = members.select("doc_id", "component", "blocks", "block", "text").mapInArrow(sets, kind)
     # Every block meets every other of its family once, and itself.
     meetings = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
@@ -194,7 +195,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Documents without an id cannot be looked up and stay; so do rows that repeat a kept one.
     """
     dropped = find_near_duplicates(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

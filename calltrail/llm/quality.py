@@ -102,16 +102,10 @@ def _distance(own: Column, other: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
 
 
-def score_quality(docs: DataFrame) -> DataFrame:
-    """One row per document with its measures, its distances and whether to keep it.
-
-    ``docs`` has doc_id, text and lang; other columns are ignored. A null text has no
-    words and fails. The distances are null where they are not judged: in short
-    documents and in languages too rare to have a mix of their own; such documents are
-    kept if they pass the base rules. Repeated rows are judged alike, each on its own.
-    """
+def _scored(docs: DataFrame, row: Column) -> DataFrame:
+    """``row`` of every document, with the measures and the verdict on its text."""
     mixes = language_mixes(docs)
-    docs = _repeated_words(_measures(docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))))
+    docs = _repeated_words(_measures(docs.select(row.alias("row"), "text", F.coalesce("lang", F.lit("")).alias("lang"))))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
     docs = docs.withColumns({
         "n_symbols": F.get("classes", F.lit(CHARACTER_CLASSES.index(SYMBOLS))).cast("long"),
@@ -134,18 +128,25 @@ def score_quality(docs: DataFrame) -> DataFrame:
     })
     near = (F.coalesce("character_distance", F.lit(0.0)) <= MAX_CHARACTER_DISTANCE) & (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE)
     return docs.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & near).alias("kept"), "character_distance", "word_distance",
     )
 
 
-def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that `score_quality` rejects, with unchanged columns.
+def score_quality(docs: DataFrame) -> DataFrame:
+    """One row per document with its measures, its distances and whether to keep it.
 
-    Documents without an id cannot be looked up and are dropped.
+    ``docs`` has doc_id, text and lang; other columns are ignored. A null text has no
+    words and fails. The distances are null where they are not judged: in short
+    documents and in languages too rare to have a mix of their own; such documents are
+    kept if they pass the base rules. Repeated rows are judged alike, each on its own.
     """
-    good = score_quality(docs).where("kept").select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi").select(docs.columns)
+    return _scored(docs, F.col("doc_id")).withColumnRenamed("row", "doc_id")
+
+
+def keep_good_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` without those that `score_quality` rejects, with unchanged columns."""
+    return _scored(docs, F.struct("*")).where("kept").select("row.*")
 
 
 def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
