@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from calltrail.llm.stored import stored
 from calltrail.storage import read_table
 
 #: Characters that count as symbols.
@@ -79,14 +80,15 @@ def language_mixes(docs: DataFrame) -> DataFrame:
     """
     docs = _measures(docs.select("text", F.coalesce("lang", F.lit("")).alias("lang")))
     sums = [F.sum(F.get("classes", F.lit(i))).cast("double").alias(f"c{i}") for i in range(N_CLASSES)]
-    totals = docs.groupBy("lang").agg(F.sum("n_words").alias("total"), *sums)
+    totals = stored(docs.groupBy("lang").agg(F.sum("n_words").alias("total"), *sums), "languages")
     corpus = totals.agg(F.sum("total").alias("corpus"))
     all_classes = reduce(Column.__add__, [F.col(f"c{i}") for i in range(len(sums))])
     languages = totals.crossJoin(F.broadcast(corpus)).where((F.col("total") > 0) & (F.col("total") * LANGUAGE_SHARE >= F.col("corpus"))).select(
         "lang", "total", F.array(*[F.col(f"c{i}") / all_classes for i in range(len(sums))]).alias("class_shares")
     )
-    counts = docs.select("lang", F.explode("words").alias("word")).groupBy("lang", F.lower("word").alias("word")).count()
-    common = counts.join(F.broadcast(languages), "lang").where(F.col("count") * COMMON_WORD_SHARE >= F.col("total"))
+    # The outer form, since Spark would cut the words twice to leave out empty texts.
+    counts = docs.select("lang", F.explode_outer("words").alias("word")).groupBy("lang", F.lower("word").alias("word")).count()
+    common = counts.join(F.broadcast(languages), "lang").where(F.col("word").isNotNull()).where(F.col("count") * COMMON_WORD_SHARE >= F.col("total"))
     return common.groupBy("lang").agg(
         F.first("class_shares").alias("class_shares"),
         F.sort_array(F.collect_list(F.struct("word", (F.col("count") / F.col("total")).alias("share")))).alias("common"),
@@ -146,7 +148,8 @@ def score_quality(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """``docs`` without those that `score_quality` rejects, with unchanged columns."""
-    return _scored(docs, F.struct("*")).where("kept").select("row.*")
+    # Not a filter: Spark would move it down and work out the measures anew for it.
+    return _scored(docs, F.struct("*")).select(F.inline(F.when(F.col("kept"), F.array("row"))))
 
 
 def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
