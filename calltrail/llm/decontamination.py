@@ -42,8 +42,8 @@ def _words(texts: pa.Array):
 def phrase_blocks(benchmark: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> list[Broadcast]:
     """The items in blocks of about ``block_characters``, each sent to the executors.
 
-    The driver holds one block at a time, and so does a task, whatever the size of the
-    benchmark.
+    The driver holds one block at a time. A task reads the texts of all blocks, which are
+    small next to the documents, but the phrases of one block at a time.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -150,8 +150,6 @@ def _search_shard(docs: pa.RecordBatch, loaded: Phrases | None, blocks: list[Bro
             hit |= new
             for document, some in zip((np.searchsorted(starts, places, "right") - 1).tolist(), found):
                 items.setdefault(document, set()).update(some)
-        if not loaded:
-            block.unpersist()
     edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8))).reshape(-1, 2)
     owner = np.searchsorted(starts, edges[:, 0], "right") - 1
     spans = [[] for _ in range(len(docs))]

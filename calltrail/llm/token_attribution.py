@@ -94,6 +94,7 @@ def count_section_tokens(docs: DataFrame, sections: Column, ranks: bytes) -> Dat
 
 def line_sections(text: Column) -> Column:
     """A text's first line as its 'heading' and everything after it as its 'body'."""
+    text = F.coalesce(text, F.lit(""))
     heading = F.length(F.substring_index(text, "\n", 1))
     section = lambda name, start, end: F.struct(F.lit(name).alias("name"), start.cast("int").alias("start"), end.cast("int").alias("end"))
     return F.array(section("heading", F.lit(0), heading), section("body", F.least(heading + 1, F.length(text)), F.length(text)))
