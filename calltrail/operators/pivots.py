@@ -1,93 +1,29 @@
-"""Spreading a statistic over one column group per dimension value."""
+"""Spreading a statistic over the values of a dimension, side by side in one row."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Most values a pivot discovers on its own; every value adds four columns.
-DEFAULT_MAX_VALUES = 1000
 
-_STATS = ("sum", "n", "min", "max")
+def pivot_stats(df: DataFrame, keys: Sequence[Column], dimension: Column, measure: str, name: str, groups: str) -> DataFrame:
+    """One row per distinct ``keys``, with a group of statistics for each dimension value.
 
-
-class TooManyPivotValues(ValueError):
-    """Raised when discovered pivot values exceed the allowed number of column groups."""
-
-
-def discover_values(values_df: DataFrame, max_values: int = DEFAULT_MAX_VALUES) -> list:
-    """Distinct values of the single column of ``values_df``, sorted with null first.
-
-    At most ``max_values + 1`` rows reach the driver; more raises, since each value
-    becomes a column group of the result.
-    """
-    found = [r[0] for r in values_df.distinct().limit(max_values + 1).collect()]
-    if len(found) > max_values:
-        raise TooManyPivotValues(
-            f"more than {max_values} distinct pivot values; pass an explicit value list"
-        )
-    return sorted(found, key=lambda v: (v is not None, v if v is not None else 0))
-
-
-def column_labels(values: Sequence) -> list[str]:
-    """Safe, unique column-name stems for pivot values (null is ``null``)."""
-    labels: list[str] = []
-    seen: set[str] = set()
-    for v in values:
-        base = "null" if v is None else re.sub(r"[^0-9A-Za-z]+", "_", str(v)).strip("_") or "blank"
-        label, i = base, 1
-        while label in seen:
-            i += 1
-            label = f"{base}_{i}"
-        seen.add(label)
-        labels.append(label)
-    return labels
-
-
-def pivot_stats(
-    df: DataFrame,
-    key: str,
-    dimension: Column,
-    measure: str,
-    values: Sequence | None = None,
-    layout: str = "wide",
-    prefix: str = "",
-    max_values: int = DEFAULT_MAX_VALUES,
-) -> DataFrame:
-    """avg/min/max/sum of ``measure`` per ``key``, one column group per dimension value.
-
-    Columns are ``<prefix><value>_avg``, ``_min``, ``_max`` and ``_sum``. In the
-    ``"wide"`` layout there is one row per key. The ``"diagonal"`` layout groups by
-    key and value as well, so each row fills only its own value's group. Without
-    ``values`` the distinct values are discovered first (at most ``max_values``).
-    Spark evaluates the pivot as a grouped aggregation followed by a pivot of the
-    partial results, with one shuffle per stage.
+    ``groups`` is an array of structs in ascending order, null first: the value as
+    ``name``, then ``duration_avg``, ``duration_min``, ``duration_max`` and ``duration_sum`` of the non-null
+    ``measure``. The row's columns do not depend on the data, so any number of values fits.
+    Rows are reduced to one per key and value before values are gathered.
     """
-    if layout not in ("wide", "diagonal"):
-        raise ValueError("layout must be 'wide' or 'diagonal'")
-    d = df.select(F.col(key), dimension.alias("_dim"), F.col(measure).alias("_m"))
-    if values is None:
-        values = discover_values(d.select("_dim"), max_values)
-    values = list(values)
-    keys = [key] if layout == "wide" else [key, "_dim"]
     m = F.col("_m")
-    wide = d.groupBy(*keys).pivot("_dim", values).agg(
-        F.sum(m).alias("sum"), F.count(m).alias("n"), F.min(m).alias("min"), F.max(m).alias("max")
+    keyed = df.select(*keys, dimension.alias(name), F.col(measure).alias("_m"))
+    names = [c for c in keyed.columns if c not in (name, "_m")]
+    stats = keyed.groupBy(*names, name).agg(
+        (F.sum(m).cast("double") / F.nullif(F.count(m), F.lit(0))).alias("duration_avg"),
+        F.min(m).alias("duration_min"),
+        F.max(m).alias("duration_max"),
+        F.sum(m).alias("duration_sum"),
     )
-    raw = [f"_p{i}_{s}" for i in range(len(values)) for s in _STATS]
-    wide = wide.toDF(*keys, *raw)
-    out = [F.col(k) for k in keys]
-    for i, label in enumerate(column_labels(values)):
-        name = f"{prefix}{label}"
-        s, n = F.col(f"_p{i}_sum"), F.col(f"_p{i}_n")
-        out += [
-            (s.cast("double") / F.nullif(n, F.lit(0))).alias(f"{name}_avg"),
-            F.col(f"_p{i}_min").alias(f"{name}_min"),
-            F.col(f"_p{i}_max").alias(f"{name}_max"),
-            s.alias(f"{name}_sum"),
-        ]
-    result = wide.select(*out)
-    return result.withColumnRenamed("_dim", "value") if layout == "diagonal" else result
+    group = F.struct(name, "duration_avg", "duration_min", "duration_max", "duration_sum")
+    return stats.groupBy(*names).agg(F.sort_array(F.collect_list(group)).alias(groups))

@@ -208,9 +208,12 @@ def active_accounts(accounts: DataFrame) -> DataFrame:
 
 
 def inactive_accounts(
-    events: DataFrame, accounts: DataFrame, recent_start: str = "2024-03-02 00:00:00"
+    events: DataFrame,
+    accounts: DataFrame,
+    recent_start: str = "2024-03-02 00:00:00",
+    end: str = "2024-04-01 00:00:00",
 ) -> DataFrame:
-    """Active accounts with no usage since ``recent_start``, with their last activity.
+    """Active accounts with no usage in [``recent_start``, ``end``), with their last activity before.
 
     Usage is reduced to one row per trimmed imsi before it meets the accounts.
     """
@@ -223,7 +226,7 @@ def inactive_accounts(
         .agg(
             F.count(F.lit(1)).alias("all_time_events"),
             F.max(F.when(start < since, start)).alias("last_event"),
-            F.count_if(start >= since).alias("_recent"),
+            F.count_if((start >= since) & (start < F.lit(end).cast("timestamp_ntz"))).alias("_recent"),
         )
     )
     acc = active_accounts(accounts).select("account_id", "imsi")
@@ -288,7 +291,7 @@ INACTIVE_ACCOUNTS_SQL = """
 WITH u AS (
   SELECT trim(imsi) AS imsi, count(*) AS all_time_events,
     max(callEventStartTimeStamp) FILTER (WHERE callEventStartTimeStamp < TIMESTAMP '2024-03-02') AS last_event,
-    count(*) FILTER (WHERE callEventStartTimeStamp >= TIMESTAMP '2024-03-02') AS recent
+    count(*) FILTER (WHERE callEventStartTimeStamp >= TIMESTAMP '2024-03-02' AND callEventStartTimeStamp < TIMESTAMP '2024-04-01') AS recent
   FROM call_events WHERE callEventStartTimeStamp IS NOT NULL GROUP BY 1)
 SELECT a.account_id, a.imsi, u.last_event, coalesce(u.all_time_events, 0) AS all_time_events
 FROM accounts a LEFT JOIN u ON u.imsi = a.imsi

@@ -91,7 +91,7 @@ def duplicate_delivery_report(events: DataFrame) -> DataFrame:
 
 def validation_reason(events: DataFrame) -> Column:
     """The first failed validation rule of a record, or null when all hold."""
-    imsi_ok = F.coalesce(F.trim(F.col("imsi")).rlike("^[0-9]{15}$"), F.lit(False))
+    imsi_ok = F.coalesce(F.trim(F.col("imsi")).rlike(r"^[0-9]{15}\z"), F.lit(False))
     start = F.col(START)
     start_ok = F.coalesce(
         (start >= F.lit(WINDOW_START).cast("timestamp_ntz"))

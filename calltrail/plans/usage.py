@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from calltrail.functions.stats import measure_stats
-from calltrail.functions.time import START, in_range, period_of
+from calltrail.functions.time import START, in_range
 from calltrail.operators.aggregates import summarize, summary_columns
 from calltrail.operators.dedupe import first_deliveries
 from calltrail.operators.pivots import pivot_stats
@@ -223,23 +223,38 @@ def approx_cell_daily_subscribers(events: DataFrame, rsd: float = 0.01) -> DataF
     )
 
 
-def location_area_pivot(events: DataFrame, values: Sequence[str] | None = None) -> DataFrame:
-    """Duration statistics per subscriber, one column group per location area."""
-    return pivot_stats(events, "imsi", F.col("locationArea"), "callEventDuration", values)
+def location_area_pivot(events: DataFrame) -> DataFrame:
+    """Duration statistics per subscriber, one group per location area in ``areas``."""
+    return pivot_stats(events, [F.col("imsi")], F.col("locationArea"), "callEventDuration", "locationArea", "areas")
 
 
-def cell_pivot(events: DataFrame, values: Sequence[str] | None = None) -> DataFrame:
-    """Duration statistics per subscriber, one column group per cell id."""
-    return pivot_stats(events, "imsi", F.col("cellId"), "callEventDuration", values)
+def cell_pivot(events: DataFrame) -> DataFrame:
+    """Duration statistics per subscriber, one group per cell id in ``cells``."""
+    return pivot_stats(events, [F.col("imsi")], F.col("cellId"), "callEventDuration", "cellId", "cells")
 
 
-def period_pivot(events: DataFrame, grain: str = "day", values: Sequence | None = None) -> DataFrame:
-    """Duration statistics per subscriber, one column group per period.
+def period_pivot(events: DataFrame) -> DataFrame:
+    """Duration statistics per subscriber and day, one group per start instant in ``periods``."""
+    day = F.to_date(START).alias("day")
+    return pivot_stats(events, [F.col("imsi"), day], F.col(START), "callEventDuration", "period", "periods")
 
-    At ``"timestamp"`` grain every start instant is a column group, which only suits
-    an explicit, short ``values`` list; the default is one group per active day.
-    """
-    return pivot_stats(events, "imsi", period_of(grain), "callEventDuration", values)
+
+def _pivot_sql(keys: str, value: str, name: str, groups: str) -> str:
+    stats = "duration_avg, duration_min, duration_max, duration_sum"
+    return f"""
+WITH stats AS (
+  SELECT {keys}, {value} AS {name}, sum(callEventDuration)::DOUBLE / nullif(count(callEventDuration), 0) AS duration_avg,
+    min(callEventDuration) AS duration_min, max(callEventDuration) AS duration_max,
+    sum(callEventDuration)::BIGINT AS duration_sum
+  FROM call_events GROUP BY ALL)
+SELECT * EXCLUDE ({name}, {stats}),
+  list(struct_pack({name}, {stats}) ORDER BY {name} NULLS FIRST) AS {groups}
+FROM stats GROUP BY ALL"""
+
+
+LOCATION_AREA_PIVOT_SQL = _pivot_sql("imsi", "locationArea", "locationArea", "areas")
+CELL_PIVOT_SQL = _pivot_sql("imsi", "cellId", "cellId", "cells")
+PERIOD_PIVOT_SQL = _pivot_sql("imsi, callEventStartTimeStamp::DATE AS day", "callEventStartTimeStamp", "period", "periods")
 
 
 # The 60 days before the recent window, as the baseline of a usage trend.
@@ -279,14 +294,14 @@ def usage_trend(
     return out.withColumn("events_trend", rate_recent / F.nullif(rate_prior, F.lit(0.0)))
 
 
-def activity_gaps(events: DataFrame, as_of: str = "2024-04-01") -> DataFrame:
+def activity_gaps(events: DataFrame, since: str = "2024-01-01", as_of: str = "2024-04-01") -> DataFrame:
     """Per subscriber: first and last active day, active days, the longest run of
     inactive days between two active days, and days from the last active day to
-    ``as_of``. Records are first reduced to one row per (subscriber, day), so the
+    ``as_of``. Only days in [``since``, ``as_of``) count, so clock errors do not. Records are first reduced to one row per (subscriber, day), so the
     per-subscriber window holds at most one row per calendar day.
     """
     days = (
-        events.filter(F.col("imsi").isNotNull() & F.col(START).isNotNull())
+        events.filter(F.col("imsi").isNotNull() & in_range(START, since, as_of))
         .select("imsi", F.to_date(START).alias("day"))
         .distinct()
     )
@@ -536,7 +551,7 @@ SELECT *, (events_recent / 30.0) / NULLIF(events_prior / 60.0, 0) AS events_tren
 ACTIVITY_GAPS_SQL = """
 WITH d AS (
   SELECT DISTINCT imsi, CAST(callEventStartTimeStamp AS DATE) AS day FROM call_events
-  WHERE imsi IS NOT NULL AND callEventStartTimeStamp IS NOT NULL),
+  WHERE imsi IS NOT NULL AND callEventStartTimeStamp >= TIMESTAMP '2024-01-01' AND callEventStartTimeStamp < TIMESTAMP '2024-04-01'),
 g AS (SELECT *, day - lag(day) OVER (PARTITION BY imsi ORDER BY day) - 1 AS gap FROM d)
 SELECT imsi, min(day) AS first_day, max(day) AS last_day, count(*) AS active_days,
        coalesce(max(gap), 0) AS longest_gap_days, DATE '2024-04-01' - max(day) AS days_since_last

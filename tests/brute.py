@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import csv
 import datetime as dt
 import re
 from decimal import Decimal
@@ -42,7 +41,21 @@ PARSERS = [str, parse_ts, parse_int, parse_int, parse_int, parse_dec, str, str,
 
 
 def split(line):
-    return next(csv.reader([line], delimiter="^", quotechar='"', doublequote=True, strict=False))
+    """Fields between '^' outside double quotes; quotes go, a doubled one inside stays once."""
+    fields, inside, i = [""], False, 0
+    while i < len(line):
+        if line[i] == '"':
+            if inside and line[i + 1 : i + 2] == '"':
+                fields[-1] += '"'
+                i += 1
+            else:
+                inside = not inside
+        elif line[i] == "^" and not inside:
+            fields.append("")
+        else:
+            fields[-1] += line[i]
+        i += 1
+    return fields
 
 
 def data_lines(pdf):

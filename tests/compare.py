@@ -26,6 +26,10 @@ def _canon(v):
         return v.strftime("%Y-%m-%d %H:%M:%S.%f")
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, dict):  # a struct, which Spark gives as a tuple
+        return tuple(_canon(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_canon(x) for x in v)
     return v
 
 

@@ -1,13 +1,11 @@
-"""Shared operators: bounded broadcast, hot-key lists, pivot labels, top-k, dedupe."""
+"""Shared operators: bounded broadcast, hot-key lists, top-k, dedupe."""
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from calltrail.operators.dedupe import first_deliveries
 from calltrail.operators.joins import bounded_broadcast, hot_keys_by_column, skew_join
-from calltrail.operators.pivots import TooManyPivotValues, column_labels, discover_values
 from calltrail.operators.topk import top_k, top_k_per_group
 
 
@@ -38,19 +36,6 @@ def test_skew_join_keeps_every_left_row(spark):
     assert joined.filter(F.col("v").isNull()).count() == 9
 
 
-def test_pivot_labels_are_unique_and_safe():
-    labels = column_labels([None, "null", "a b", "a-b", "", "2024-01-01"])
-    assert len(set(labels)) == len(labels)
-    assert labels[0] == "null" and all(l.replace("_", "").isalnum() for l in labels)
-
-
-def test_pivot_discovery_is_capped(spark):
-    df = spark.range(20).select(F.col("id").alias("v"))
-    assert len(discover_values(df, 20)) == 20
-    with pytest.raises(TooManyPivotValues):
-        discover_values(df, 19)
-
-
 def test_top_k_orders_ties_by_the_given_columns(spark):
     df = spark.createDataFrame([("x", "b", 2), ("x", "a", 2), ("x", "c", 1), ("y", "z", 5)], "g string, n string, c long")
     top = top_k_per_group(df, "g", [F.col("c").desc(), F.col("n")], 2)

@@ -19,6 +19,9 @@ CASES = [
     (U.run_record_type_profile, U.RECORD_TYPE_PROFILE_SQL),
     (U.run_record_type_duration_pivot, U.RECORD_TYPE_DURATION_PIVOT_SQL),
     (U.run_month_pivot_events, U.MONTH_PIVOT_EVENTS_SQL),
+    (U.run_location_area_pivot, U.LOCATION_AREA_PIVOT_SQL),
+    (U.run_cell_pivot, U.CELL_PIVOT_SQL),
+    (U.run_period_pivot, U.PERIOD_PIVOT_SQL),
     (U.run_cell_daily_load, U.CELL_DAILY_LOAD_SQL),
     (U.run_location_area_load, U.LOCATION_AREA_LOAD_SQL),
     (U.run_top_cell_per_subscriber, U.TOP_CELL_PER_SUBSCRIBER_SQL),
@@ -89,22 +92,7 @@ def test_approx_cell_daily_subscribers(spark, mid_dir):
     assert all(abs(r.subscribers - r.x) <= 0.15 * r.x + 1 for r in rows)
 
 
-def test_pivots_equal_conditional_aggregation(spark, small_dir):
-    events = spark.read.parquet(f"{small_dir}/call_events.parquet")
-    piv = U.location_area_pivot(events)
-    areas = [r[0] for r in events.select("locationArea").distinct().collect()]
-    assert piv.count() == events.select("imsi").distinct().count()
-    for a in areas[:3]:
-        label = "null" if a is None else a
-        cond = F.col("locationArea").isNull() if a is None else F.col("locationArea") == a
-        ref = events.groupBy("imsi").agg(
-            F.sum(F.when(cond, F.col("callEventDuration"))).alias("s"),
-            F.max(F.when(cond, F.col("callEventDuration"))).alias("mx"),
-        )
-        joined = piv.join(ref, piv.imsi.eqNullSafe(ref.imsi))
-        bad = joined.filter(~F.col(f"{label}_sum").eqNullSafe(F.col("s")) | ~F.col(f"{label}_max").eqNullSafe(F.col("mx")))
-        assert bad.count() == 0
-    diag = U.pivot_stats(events, "imsi", F.col("cellId"), "callEventDuration", layout="diagonal")
-    assert diag.count() == events.select("imsi", "cellId").distinct().count()
-    day = U.period_pivot(events)
-    assert len(day.columns) == 1 + 4 * events.select(F.to_date("callEventStartTimeStamp")).distinct().count()
+def test_activity_gaps_leave_out_clock_errors(spark, small_dir):
+    gaps = U.run_activity_gaps(spark, small_dir).agg(F.min("days_since_last"), F.max("longest_gap_days")).first()
+    assert gaps[0] >= 1 and gaps[1] <= 91
+
