@@ -74,9 +74,12 @@ def unknown_account_updates(accounts: DataFrame, changes: DataFrame) -> DataFram
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``; none if nothing was written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
@@ -86,33 +89,33 @@ def merge_account_changes(accounts: DataFrame, changes: DataFrame, state_dir: st
     Changes already applied by earlier runs (by change_id) are skipped, so a rerun
     leaves the table unchanged. Only accounts touched by new changes are replayed,
     from the snapshot and their whole change log, which keeps late, out-of-order
-    changes in order. Each run writes a new table version, then appends its changes
-    to the log; a run stopped in between is redone identically by the next run.
+    changes in order. Each run writes its table, quarantine and changes under a new
+    version number and that number last; what a stopped run has written without it is
+    ignored and overwritten by the next run.
     Updates for unknown accounts are written to ``<state_dir>/quarantine``.
     """
     spark = accounts.sparkSession
     shared_dir(spark)  # checkpoints below go to the session's shared folder
-    log = _read_or_none(spark, f"{state_dir}/change_log")
     runs = _read_or_none(spark, f"{state_dir}/versions")
+    version = 0 if runs is None else runs.agg(F.max("version")).first()[0] + 1
+    log = None
+    if version:
+        log = spark.read.parquet(f"{state_dir}/change_log").where(F.col("version") < version).drop("version")
     incoming = changes.dropDuplicates(["change_id"])
     new = incoming if log is None else incoming.join(log.select("change_id"), "change_id", "left_anti")
     new = new.checkpoint()
-    version = 0 if runs is None else runs.agg(F.max("version")).first()[0] + 1
     current = accounts if runs is None else spark.read.parquet(f"{state_dir}/accounts/v{version - 1}")
     if new.isEmpty():
         return current
     touched = new.select("account_id").distinct()
     known = new if log is None else log.unionByName(new)
-    replayed = account_upsert(
-        accounts.join(touched, "account_id", "left_semi"),
-        known.join(touched, "account_id", "left_semi"),
-    )
+    known = known.join(touched, "account_id", "left_semi")
+    snapshot = accounts.join(touched, "account_id", "left_semi")
+    replayed = account_upsert(snapshot, known)
     merged = current.join(touched, "account_id", "left_anti").unionByName(replayed)
     merged.write.mode("overwrite").parquet(f"{state_dir}/accounts/v{version}")
-    unknown_account_updates(accounts.join(touched, "account_id", "left_semi"), known).write.mode(
-        "overwrite"
-    ).parquet(f"{state_dir}/quarantine/v{version}")
-    new.write.mode("append").parquet(f"{state_dir}/change_log")
+    unknown_account_updates(snapshot, known).write.mode("overwrite").parquet(f"{state_dir}/quarantine/v{version}")
+    new.write.mode("overwrite").parquet(f"{state_dir}/change_log/version={version}")
     spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(
         f"{state_dir}/versions"
     )
