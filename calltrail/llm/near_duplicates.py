@@ -4,13 +4,14 @@
    Documents with equal shingle sets are one from here on.
 2. The minima are cut into bands. Documents that agree in a band are compared, by their
    signatures, with the first document there; those at least loosely alike form families.
+   Where some are unlike the first, they are compared with one another in blocks.
 3. Within a family all full shingle sets are compared, in blocks of bounded size; links
    at the wanted similarity are confirmed there.
 4. Links are followed to connected components.
 
-A band's documents meet its first one only, so the number of candidates stays in
-proportion to the documents, however many share a band. Since families are formed at a
-much lower similarity than links, linked documents are in one family.
+Most bands hold copies of one text, which meet the band's first document only, so the
+number of candidates stays in proportion to the documents. Since families are formed at
+a much lower similarity than links, linked documents are in one family.
 """
 
 from __future__ import annotations
@@ -35,8 +36,11 @@ SIMILARITY_PERCENT = 75
 BANDS, ROWS = 32, 4
 #: Estimated similarity from which documents belong to one family.
 FAMILY_SIMILARITY = 0.5
-#: Documents in a block; two blocks are compared at a time.
-BLOCK = 96
+#: Estimated similarity from which a document is a close copy of a band's first one: what is
+#: linked with such a copy is at least loosely like the first one too.
+CLOSE_SIMILARITY = 0.9
+#: Documents in a block; two blocks are compared at a time. Signatures are small.
+BLOCK, SIGNATURE_BLOCK = 96, 1024
 
 SKETCH = "doc_id long, n_shingles long, content binary, signature binary, bands array<long>"
 
@@ -82,22 +86,62 @@ def sketch(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, SKETCH)
 
 
+def _similarity(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Estimated similarity of signatures: each minimum is kept as its last byte, which
+    one in 256 pairs share by chance."""
+    return ((one == other).mean(axis=-1) - 1 / 256) / (1 - 1 / 256)
+
+
+def _signatures(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
+def _in_blocks(members: DataFrame, group: str) -> DataFrame:
+    """``members``, with ``block`` and ``blocks``, once for every pair (low, high) of blocks
+    of their group that includes their own. So every two of a group meet."""
+    return members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
+        {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    ).drop("block", "blocks", "other").groupBy(group, "low", "high")
+
+
 def _families(distinct: DataFrame) -> DataFrame:
     """(node, component) of documents that are alike at least loosely."""
     banded = distinct.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    pairs = banded.join(stored(shared.select("band", "first"), "shared-bands"), "band").where("node > first").select("first", "node").distinct()
+    met = stored(banded.join(stored(shared.select("band", "first"), "shared-bands"), "band").where("node > first"), "met")
     signatures = distinct.select("node", "signature")
-    pairs = pairs.join(signatures, "node").join(signatures.toDF("first", "other"), "first")
+    pairs = met.select("first", "node").distinct().join(signatures, "node").join(signatures.toDF("first", "other"), "first")
 
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(len(batch), -1) for c in ("signature", "other"))
-            # Each minimum is kept as its last byte, which one in 256 pairs share by chance.
-            similarity = ((one == other).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
-            yield pa.record_batch({"a": batch.column("node"), "b": batch.column("first")}).filter(pa.array(similarity >= FAMILY_SIMILARITY))
+            found = _similarity(_signatures(batch.column("signature")), _signatures(batch.column("other")))
+            yield pa.record_batch({"first": batch.column("first"), "node": batch.column("node"), "similarity": found})
+
+    judged = stored(pairs.mapInArrow(judge, "first long, node long, similarity double"), "judged")
+    alike = judged.where(F.col("similarity") >= FAMILY_SIMILARITY).select(F.col("node").alias("a"), F.col("first").alias("b"))
+    return connected_components(alike.union(_alike_beside_first(met, judged, signatures)))
+
+
+def _alike_beside_first(met: DataFrame, judged: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Pairs that are alike in bands whose first document is unlike some of the others.
 
-    return connected_components(pairs.mapInArrow(alike, "a long, b long"))
+    Those others may be alike, to each other or to one that is only loosely like the first.
+    All but the first's close copies are therefore compared, by signatures, in blocks.
+    """
+    rest = met.join(judged.where(F.col("similarity") < CLOSE_SIMILARITY), ["first", "node"])
+    unlike = F.count_if(F.col("similarity") < FAMILY_SIMILARITY)
+    mixed = rest.groupBy("band").agg(unlike.alias("unlike"), F.count("*").alias("n")).where("unlike > 0 and n > 1")
+    mixed = stored(mixed.select("band", F.ceil(F.col("n") / SIGNATURE_BLOCK).alias("blocks")), "mixed-bands")
+    members = rest.join(mixed, "band").join(signatures, "node").select(
+        "band", "node", "signature", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block")
+    )
+
+    def compare(group: pa.Table) -> pa.Table:
+        nodes, known = group.column("node").to_numpy(), _signatures(group.column("signature"))
+        a, b = _spanning(np.array([_similarity(own, known) >= FAMILY_SIMILARITY for own in known]))
+        return pa.table({"a": nodes[a], "b": nodes[b]})
+
+    return _in_blocks(members, "band").applyInArrow(compare, "a long, b long")
 
 
 def _links(docs: DataFrame, families: DataFrame, width: int, percent: int) -> DataFrame:
@@ -116,10 +160,6 @@ def _links(docs: DataFrame, families: DataFrame, width: int, percent: int) -> Da
     # Families grow with the corpus, so they are merged with the texts at every size.
     members = docs.select("doc_id", "text").join(stored(placed, "families").hint("merge"), "doc_id")
     members = members.select("doc_id", "component", "blocks", "block", "text").mapInArrow(sets, kind)
-    # Every block meets every other of its family once, and itself.
-    meetings = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id", "shingles"
-    )
 
     def compare(group: pa.Table) -> pa.Table:
         nodes = group.column("doc_id").to_numpy()
@@ -127,7 +167,7 @@ def _links(docs: DataFrame, families: DataFrame, width: int, percent: int) -> Da
         a, b = _spanning_links(kept, percent)
         return pa.table({"a": nodes[a], "b": nodes[b]})
 
-    return meetings.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
+    return _in_blocks(members, "component").applyInArrow(compare, "a long, b long")
 
 
 def _spanning_links(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -149,8 +189,13 @@ def _spanning_links(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, n
         common += present @ present.T
     common = common.astype(np.int64)
     linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
-    a, b, left = [], [], np.ones(len(sets), dtype=bool)
-    for root in range(len(sets)):
+    return _spanning(linked)
+
+
+def _spanning(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of positions that connect whatever the matrix ``linked`` connects."""
+    a, b, left = [], [], np.ones(len(linked), dtype=bool)
+    for root in range(len(linked)):
         wave = np.array([root]) if left[root] else np.empty(0, int)
         left[root] = False
         while len(wave):

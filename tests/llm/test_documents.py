@@ -181,3 +181,15 @@ def test_empty_tables(spark, no_docs, tmp_path):
     assert license_scan.scan_licenses(no_docs).count() == 0
     token_files.write_token_files(no_docs, str(tmp_path / "none"), read_tokenizer())
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_links_are_found_beside_a_passage_that_many_documents_share(spark):
+    # Made-up texts: 300 documents share most of a passage, and each has one near copy. The
+    # shared passage puts unlike documents into the same bands as the copies.
+    passage = " ".join(f"p{i}" for i in range(80))
+    rows = []
+    for d in range(300):
+        own = [f"d{d}w{i}" for i in range(60)]
+        rows += [(d, f"{passage} {' '.join(own)}"), (d + 1000, f"{passage} {' '.join(own[:-30])} other{d}")]
+    got = near_duplicates.find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.component_id) for r in got.collect()} == {(d, d % 1000) for d, _ in rows}
