@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     known = jobs()
     parser = argparse.ArgumentParser(prog="calltrail", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(known))
-    parser.add_argument("--tables", required=True, help="folder holding <table>.parquet")
+    parser.add_argument("--tables", required=True, help="folder holding <table>.parquet, or for files_to_features the export files")
     parser.add_argument("--out", required=True, help="where to write the result (Parquet)")
     parser.add_argument("--mode", default="error", help="save mode: error, overwrite, ...")
     args = parser.parse_args(argv)

@@ -192,14 +192,12 @@ def usage_by_plan_asof(events: DataFrame, accounts: DataFrame, changes: DataFram
         "account_id", "valid_from", "valid_to", "tariff_plan"
     )
     sim_versions = sim_owners(accounts).join(hist, "account_id").drop("matched_closed")
-    rec = events.select(
-        "record_id", "file_name", START, "chargeAmount", F.trim(F.col("imsi")).alias("imsi")
-    )
+    rec = events.select(START, "chargeAmount", F.trim(F.col("imsi")).alias("imsi"))
     in_version = (F.col("valid_from") <= F.col(START)) & (
         F.col("valid_to").isNull() | (F.col(START) < F.col("valid_to"))
     )
     with_plan = skew_join(
-        rec, sim_versions, "imsi", "left", spread_by=["record_id", "file_name"], condition=in_version
+        rec, sim_versions, "imsi", "left", spread_by=[START], condition=in_version
     )
     return with_plan.groupBy("tariff_plan").agg(
         F.count(F.lit(1)).alias("events"), F.sum("chargeAmount").alias("charge_sum")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,21 +16,21 @@ def archive_by_event_date(events: DataFrame, archive: str) -> DataFrame:
     """Write first deliveries into ``archive/event_date=<date>/``, replacing only the
     dates this run writes (records without a start time share one null-date folder).
 
-    Returns one row per folder written, with the number of records in it.
+    Returns one row per folder written, with the number of records in it. The column
+    ``archive_run`` names the run that wrote a record.
     """
-    spark = events.sparkSession
-    recs = first_deliveries(events).withColumn("event_date", F.to_date(F.col(START)))
+    spark, run = events.sparkSession, uuid.uuid4().hex
+    recs = first_deliveries(events).withColumns({"event_date": F.to_date(F.col(START)), "archive_run": F.lit(run)})
     (
-        recs.repartition("event_date")
+        # Gathers a date in few files, and splits a date too large for one task.
+        recs.hint("rebalance", "event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
         .parquet(archive)
     )
-    written = recs.select("event_date").distinct()
-    stored = spark.read.parquet(archive)
-    counts = stored.groupBy("event_date").agg(F.count(F.lit(1)).alias("n_records"))
-    return counts.join(written, counts.event_date.eqNullSafe(written.event_date), "left_semi")
+    written = spark.read.parquet(archive).where(F.col("archive_run") == run)
+    return written.groupBy("event_date").agg(F.count(F.lit(1)).alias("n_records"))
 
 
 def read_archive(spark: SparkSession, archive: str, columns: list[str]) -> DataFrame:

@@ -1,8 +1,8 @@
 """Call records against the radio cell reference: enrichment, gaps, closures, mobility.
 
 A cell is the pair (locationArea, cellId); a cell id alone is not unique. The cell
-reference is sized by the radio network, not by traffic, so it is broadcast to the
-record scan after a check of its size; above the bound Spark shuffles instead.
+reference is sized by the radio network, not by traffic; Spark broadcasts it where its
+bytes allow. Where the result allows it, records are counted per cell before the join.
 """
 
 from __future__ import annotations
@@ -12,24 +12,16 @@ from pyspark.sql import functions as F
 
 from calltrail.functions.geo import haversine_km
 from calltrail.functions.time import START
-from calltrail.operators.joins import bounded_broadcast
 from calltrail.storage import read_table
 
 CELL_KEY = ["locationArea", "cellId"]
 
-# Most reference cells broadcast to the record scan.
-MAX_BROADCAST_CELLS = 5_000_000
-
-
-def _cells(cells: DataFrame, *cols: str) -> DataFrame:
-    return bounded_broadcast(cells.select(*CELL_KEY, *cols), MAX_BROADCAST_CELLS)
-
 
 def cell_enrichment(events: DataFrame, cells: DataFrame) -> DataFrame:
     """Every record with cgi, site, position and technology of its cell (null if none)."""
     attrs = ["cgi", "site_id", "latitude", "longitude", "technology"]
     rec = events.select("record_id", "file_name", *CELL_KEY)
-    return rec.join(_cells(cells, *attrs), CELL_KEY, "left").select(
+    return rec.join(cells.select(*CELL_KEY, *attrs), CELL_KEY, "left").select(
         "record_id", "file_name", *CELL_KEY, *attrs
     )
 
@@ -47,18 +39,20 @@ def unknown_cells(events: DataFrame, cells: DataFrame) -> DataFrame:
         F.min(START).alias("first_seen"),
         F.max(START).alias("last_seen"),
     )
-    return per_cell.join(_cells(cells), CELL_KEY, "left_anti")
+    return per_cell.join(cells.select(*CELL_KEY), CELL_KEY, "left_anti")
 
 
 def closed_cell_usage(events: DataFrame, cells: DataFrame) -> DataFrame:
     """Per closed cell, records that started on a date after its closure."""
     closed = cells.filter(F.col("closed_on").isNotNull())
-    rec = events.filter(F.col(START).isNotNull()).select(*CELL_KEY, START)
-    joined = rec.join(_cells(closed, "cgi", "closed_on"), CELL_KEY)
-    late = joined.filter(F.to_date(START) > F.col("closed_on"))
-    return late.groupBy("cgi", "closed_on").agg(
+    rec = events.filter(F.col(START).isNotNull())
+    per_day = rec.groupBy(*CELL_KEY, F.to_date(START).alias("day")).agg(
         F.count(F.lit(1)).alias("events"), F.max(START).alias("last_seen")
     )
+    joined = per_day.join(closed.select(*CELL_KEY, "cgi", "closed_on"), CELL_KEY)
+    return joined.filter(F.col("day") > F.col("closed_on")).groupBy("cgi", "closed_on").agg(
+        F.sum("events").alias("events"), F.max("last_seen").alias("last_seen")
+    )
 
 
 def subscriber_mobility(events: DataFrame, cells: DataFrame) -> DataFrame:
@@ -68,11 +62,9 @@ def subscriber_mobility(events: DataFrame, cells: DataFrame) -> DataFrame:
     (subscriber, cell) first; the centre and the radius are then weighted sums over
     a subscriber's cells, exact and independent of how many records it has.
     """
-    rec = events.filter(F.col("imsi").isNotNull()).select("imsi", *CELL_KEY)
-    located = rec.join(_cells(cells, "latitude", "longitude"), CELL_KEY)
-    per_cell = located.groupBy("imsi", *CELL_KEY, "latitude", "longitude").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    rec = events.filter(F.col("imsi").isNotNull())
+    counts = rec.groupBy("imsi", *CELL_KEY).agg(F.count(F.lit(1)).alias("n"))
+    per_cell = counts.join(cells.select(*CELL_KEY, "latitude", "longitude"), CELL_KEY)
     w = Window.partitionBy("imsi")
     n = F.col("n")
     total = F.sum(n).over(w)

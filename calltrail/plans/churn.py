@@ -139,15 +139,24 @@ SEGMENT_FEATURES = [
 ]
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` from the shared folder, so that fitting a model doesn't compute them anew."""
+    path = job_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def subscriber_segments(events: DataFrame, k: int = 6, seed: int = 11) -> DataFrame:
     """Usage segments: k-means over log-scaled, standardised profile features.
 
     One row per non-null imsi with its ``segment`` (0..k-1) and the features used.
     """
+    # Written once: standardising and clustering read the rows many times.
     prof = usage_profile(events).select(
         F.col("imsi").alias("imsi_id"),
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in SEGMENT_FEATURES],
     )
+    prof = _written(prof, "segment_features")
     logged = prof.select(
         "imsi_id",
         *SEGMENT_FEATURES,
@@ -177,13 +186,13 @@ def run_churn_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_churn_model_train(spark: SparkSession, tables_dir: str) -> DataFrame:
-    training = run_churn_training_set(spark, tables_dir)
+    training = _written(run_churn_training_set(spark, tables_dir), "churn_training")
     return churn_model_train(training, job_dir(spark, "churn_model"))
 
 
 def run_churn_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     events, accounts, labels = _tables(spark, tables_dir, "call_events", "accounts", "churn_labels")
-    features = churn_feature_set(events, accounts)
+    features = _written(churn_feature_set(events, accounts), "churn_features")
     model = train_churn_model(features.join(labels.select("account_id", "churned"), "account_id"))
     out = job_dir(spark, "churn_scores")
     churn_scoring(features, model).write.parquet(out)

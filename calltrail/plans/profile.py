@@ -18,12 +18,7 @@ from calltrail.operators.aggregates import (
     summary_columns,
     value_counts,
 )
-from calltrail.operators.joins import (
-    DEFAULT_MAX_SPLIT_KEYS,
-    DEFAULT_SPLIT_ROWS,
-    hot_keys_by_column,
-    split_product_join,
-)
+from calltrail.operators.joins import SALT, SPLITS, copied, default_pieces, spread
 from calltrail.schema import CDR_COLUMNS, DIMENSIONS, MEASURES, conform
 from calltrail.storage import read_table, shared_dir
 
@@ -164,25 +159,25 @@ def join_distinct_counts(events: DataFrame, grain: str = "timestamp") -> DataFra
 def feature_table(
     events: DataFrame,
     grain: str = "timestamp",
-    split_rows: int = DEFAULT_SPLIT_ROWS,
-    max_split_keys: int = DEFAULT_MAX_SPLIT_KEYS,
+    pieces: int | None = None,
     profile: DataFrame | None = None,
 ) -> DataFrame:
     """The profile of each subscriber crossed with its four frequency tables.
 
     A subscriber yields (numbers x areas x cells x periods) rows, a null value counting
-    as a group. Frequency tables are joined from the smallest dimension to the largest;
-    a join step that would give one subscriber more than ``split_rows`` rows is split
-    over several tasks for that subscriber (see :func:`split_product_join`). A precomputed
-    ``profile`` (keyed ``imsi_id``) can be passed instead of computing it.
+    as a group. A subscriber with more than one in ``pieces`` of all output rows is split:
+    its periods are spread over several tasks, and its profile and its other frequency
+    tables are copied to each. All inputs are partitioned alike before the joins, so no
+    product is shuffled. A precomputed ``profile`` (keyed ``imsi_id``) can be passed.
 
     Building the table runs two jobs: the profile is checkpointed to the session's
-    shared folder, and the hot keys of every join step are read from it at once.
+    shared folder, and the output rows of the subscribers are added up.
     """
     rec = _records(events, grain).filter(F.col(KEY).isNotNull())
+    spark = rec.sparkSession
     dims = [d for d, _ in FREQUENCY_TABLES]
     if profile is None:
-        # Groups per dimension, a null value counting as one, for finding hot keys.
+        # Groups per dimension, a null value counting as one.
         groups = [
             (F.count_distinct(F.col(d)) + F.max(F.col(d).isNull().cast("int"))).alias(f"_g_{d}")
             for d in dims
@@ -194,28 +189,26 @@ def feature_table(
         profile = profile.withColumns(
             {f"_g_{d}": F.col(n) + 1 for d, n in zip(dims, _COUNT_NAMES)}
         )
-    # The profile is one row per subscriber: materialise it once in the shared
-    # folder, so the hot-key lists and the joins read it instead of recomputing it.
-    spark = rec.sparkSession
+    # One row per subscriber, materialised once in the shared folder.
     shared_dir(spark)
     profile = profile.checkpoint()
-    # The output is a product many times larger than the inputs Spark sizes its
-    # partitions by; an explicit partition count keeps adaptive execution from
-    # merging the join partitions down to the size of the inputs.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out = profile.drop(*[f"_g_{d}" for d in dims]).repartition(parts, KEY)
-    # Output rows of a subscriber after each join: the product of its groups so far.
-    rows, sizes = F.lit(1), []
+    rows = F.lit(1.0)
     for dim in dims:
         rows = rows * F.col(f"_g_{dim}")
-        sizes.append(rows.alias(f"_rows_{dim}"))
-    hot = hot_keys_by_column(
-        profile.select(KEY, *sizes), KEY, [f"_rows_{d}" for d in dims], split_rows, max_split_keys
-    )
+    limit = (profile.agg(F.sum(rows)).first()[0] or 1.0) / (pieces or default_pieces(spark))
+    splits = F.least(F.ceil(rows / limit), F.col("_g_period"))
+    # At most ``pieces`` subscribers exceed the limit, so the list is small.
+    hot = profile.where(rows > limit).select(KEY, splits.alias(SPLITS))
+
+    # The output is many times larger than the inputs Spark sizes its partitions by; an
+    # explicit partition count keeps adaptive execution from merging the partitions.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    profile_cols = [c for c in profile.columns if c != KEY and not c.startswith("_g_")]
+    out = copied(profile.select(KEY, *profile_cols), hot, KEY).repartition(parts, KEY, SALT)
     for dim, count_name in FREQUENCY_TABLES:
         counts = value_counts(rec, KEY, dim, name=count_name)
-        out = split_product_join(out, counts, KEY, hot[f"_rows_{dim}"], [dim])
-    profile_cols = [c for c in profile.columns if c != KEY and not c.startswith("_g_")]
+        counts = spread(counts, hot, KEY, [dim]) if dim == "period" else copied(counts, hot, KEY)
+        out = out.join(counts.repartition(parts, KEY, SALT).hint("merge"), [KEY, SALT])
     dim_cols = [c for pair in FREQUENCY_TABLES for c in pair]
     return out.select(F.col(KEY).alias(OUT_KEY), *profile_cols, *dim_cols)
 

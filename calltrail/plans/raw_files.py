@@ -42,8 +42,9 @@ def csv_to_profile(lines: DataFrame, output_path: str, grain: str = "timestamp")
 
 def files_to_features(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """The same entry job over '^'-delimited files on disk instead of a lines table."""
-    feature_table(read_export_files(spark, input_path)).write.parquet(output_path)
-    return spark.read.parquet(output_path)
+    read_export_files(spark, input_path).write.parquet(f"{output_path}/records")
+    feature_table(spark.read.parquet(f"{output_path}/records")).write.parquet(f"{output_path}/features")
+    return spark.read.parquet(f"{output_path}/features")
 
 
 def quarantine_to(lines: DataFrame, output_path: str) -> DataFrame:
@@ -84,6 +85,11 @@ def run_csv_to_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_to_profile(_lines(spark, tables_dir), job_dir(spark, "csv_to_profile"))
 
 
+def run_files_to_features(spark: SparkSession, files_dir: str) -> DataFrame:
+    """`files_to_features` for a folder of export files."""
+    return files_to_features(spark, files_dir, job_dir(spark, "files_to_features"))
+
+
 def run_cdr_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = read_table(spark, tables_dir, "call_events")
     return export_to(events, job_dir(spark, "cdr_csv_export"))

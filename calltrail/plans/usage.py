@@ -181,17 +181,22 @@ def top_calling_numbers_global(events: DataFrame, k: int = 100) -> DataFrame:
     return top_k(per_number, order, k).select("rank", "callingNumber", "subscribers", "events")
 
 
-def approx_distinct_counts(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def _estimated_distinct(column: str, lg_k: int) -> Column:
+    """A HyperLogLog estimate: a sketch takes few bytes until it has seen many values."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column).cast("string"), lg_k))
+
+
+def approx_distinct_counts(events: DataFrame, lg_k: int = 14) -> DataFrame:
     """HyperLogLog estimates of the profile's four distinct counts per subscriber.
 
-    Sketches merge partially on the map side, so memory per subscriber is fixed
-    however many values it has.
+    Sketches merge partially on the map side, so memory per subscriber is bounded
+    however many values it has. ``lg_k`` sets the standard error: 0.8 % for 14.
     """
     rec = events.filter(F.col("imsi").isNotNull())
     cols = [c for c, _ in DIMENSIONS] + [START]
     names = [n for _, n in DIMENSIONS] + ["n_periods"]
     return rec.groupBy(F.col("imsi").alias("imsi_id")).agg(
-        *[F.approx_count_distinct(c, rsd).alias(n) for c, n in zip(cols, names)]
+        *[_estimated_distinct(c, lg_k).alias(n) for c, n in zip(cols, names)]
     )
 
 
@@ -212,14 +217,14 @@ def duration_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def approx_cell_daily_subscribers(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_cell_daily_subscribers(events: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per cell and day: exact events and estimated distinct subscribers."""
     rec = events.filter(
         F.col("locationArea").isNotNull() & F.col("cellId").isNotNull() & F.col(START).isNotNull()
     )
     return rec.groupBy("locationArea", "cellId", F.to_date(START).alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("imsi", rsd).alias("subscribers"),
+        _estimated_distinct("imsi", lg_k).alias("subscribers"),
     )
 
 

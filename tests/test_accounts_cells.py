@@ -113,7 +113,7 @@ def test_attribution_splits_hot_sims(spark, odd_dir):
     from calltrail.operators.joins import skew_join
 
     rec = events.select("record_id", "file_name", F.trim("imsi").alias("imsi"))
-    split = skew_join(rec, A.sim_owners(accounts), "imsi", "left", ["record_id", "file_name"], split_rows=50).select(
+    split = skew_join(rec, A.sim_owners(accounts), "imsi", "left", ["record_id", "file_name"], pieces=500).select(
         "record_id", "file_name", "account_id", "matched_closed"
     )
     assert split.count() == plain.count() == events.count()

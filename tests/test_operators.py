@@ -1,36 +1,24 @@
-"""Shared operators: bounded broadcast, hot-key lists, top-k, dedupe."""
+"""Shared operators: hot-key lists, top-k, dedupe."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from calltrail.operators.dedupe import first_deliveries
-from calltrail.operators.joins import bounded_broadcast, hot_keys_by_column, skew_join
+from calltrail.operators.joins import hot_keys, skew_join
 from calltrail.operators.topk import top_k, top_k_per_group
 
 
-def test_bounded_broadcast_falls_back_above_the_bound(spark):
-    small = spark.range(10)
-    assert bounded_broadcast(small, 5) is small
-    assert bounded_broadcast(small, 10) is not small
-
-
-def test_hot_keys_per_column(spark):
-    sizes = spark.createDataFrame(
-        [("a", 5, 50), ("b", 1, 30), ("c", 1, 1), (None, 99, 99)], "k string, s1 long, s2 long"
-    )
-    hot = hot_keys_by_column(sizes, "k", ["s1", "s2"], split_rows=10, max_keys=10)
-    assert hot["s1"] is None
-    assert sorted((r.k, r._splits) for r in hot["s2"].collect()) == [("a", 5), ("b", 3)]
-    capped = hot_keys_by_column(sizes, "k", ["s2"], split_rows=10, max_keys=1)["s2"]
-    assert [r.k for r in capped.collect()] == ["a"]
+def test_hot_keys_hold_more_than_their_share(spark):
+    big = spark.createDataFrame([(k,) for k in "a" * 50 + "b" * 30 + "c"] + [(None,)] * 19, "k string")
+    assert sorted(map(tuple, hot_keys(big, "k", 10).collect())) == [("a", 5), ("b", 3)]
 
 
 def test_skew_join_keeps_every_left_row(spark):
     # Made-up rows: one key holds most of the big side, and one key has no match.
     big = spark.createDataFrame([(i, "hot" if i < 90 else f"k{i}") for i in range(100)], "id long, k string")
     small = spark.createDataFrame([("hot", 1), ("k90", 2)], "k string, v long")
-    joined = skew_join(big, small, "k", "left", spread_by=["id"], split_rows=10)
+    joined = skew_join(big, small, "k", "left", spread_by=["id"], pieces=10)
     assert joined.count() == 100
     assert joined.filter(F.col("v") == 1).count() == 90
     assert joined.filter(F.col("v").isNull()).count() == 9

@@ -50,7 +50,7 @@ def test_feature_table_matches_sql(spark, small_dir, job, sql):
 def test_split_join_gives_the_same_rows(spark, small_dir):
     events = spark.read.parquet(f"{small_dir}/call_events.parquet")
     plain = P.feature_table(events)
-    split = P.feature_table(events, split_rows=3, max_split_keys=5)
+    split = P.feature_table(events, pieces=5000)
     assert plain.count() == split.count()
     assert plain.exceptAll(split).count() == 0
     assert split.exceptAll(plain).count() == 0
@@ -106,7 +106,7 @@ def test_golden_profile(golden):
 def test_golden_feature_table_rows(golden):
     assert P.feature_table(golden).count() == 38
     assert P.feature_table(golden, "day").count() == 26
-    assert P.feature_table(golden, split_rows=1).count() == 38
+    assert P.feature_table(golden, pieces=1000).count() == 38
 
 
 def test_golden_single_blocks_keep_null_subscriber(golden):

@@ -122,5 +122,5 @@ def test_file_reader_can_reject_a_reordered_header(spark, tmp_path):
     from py4j.protocol import Py4JJavaError
 
     with pytest.raises((PySparkException, Py4JJavaError)):
-        read_export_files(spark, str(tmp_path), enforceSchema=False).collect()
+        read_export_files(spark, str(tmp_path), check_header=True).collect()
     assert read_export_files(spark, str(tmp_path)).count() == 1
