@@ -36,18 +36,26 @@ MIN_WORDS_FOR_DISTANCE = 80
 COMMON_WORD_SHARE, LANGUAGE_SHARE = 200, 1000
 
 
+def _with_classes(rows: DataFrame, text: str, word_chars: Column) -> DataFrame:
+    """Adds ``classes``: the characters of ``text`` by class. Its end counts as white space."""
+    # Most characters are in none of the classes looked for; without them the rest is quick.
+    rows = rows.withColumn("_marks", F.regexp_replace(text, "[a-z \\t-\\r]+", ""))
+    length = F.length("_marks")
+    rows = rows.withColumn("_found", F.array(*[length - F.length(F.regexp_replace("_marks", c, "")) for c in CHARACTER_CLASSES]))
+    found = [F.get("_found", F.lit(i)) for i in range(len(CHARACTER_CLASSES))]
+    others = [F.length(text) - word_chars + 1, F.octet_length(text) - F.length(text), word_chars - reduce(Column.__add__, found)]
+    return rows.withColumn("classes", F.array(*[c.cast("long") for c in found + others])).drop("_marks", "_found")
+
+
 def _measures(docs: DataFrame) -> DataFrame:
     """``docs`` with its words, its counts of characters by class and the base counts."""
-    text = F.coalesce("text", F.lit(""))
-    docs = docs.withColumn("text", text).withColumn(
-        "words", F.array_remove(F.split(F.regexp_replace("text", "[\\t-\\r]", " "), " "), "")
-    )
-    length = F.length("text")
-    docs = docs.withColumns({"n_words": F.size("words").cast("long"), "word_chars": F.length(F.array_join("words", "")).cast("long")})
-    found = [length - F.length(F.regexp_replace("text", c, "")) for c in CHARACTER_CLASSES]
-    docs = docs.withColumn("classes", F.array(*found, length - F.col("word_chars"), F.octet_length("text") - length))
-    rest = F.col("word_chars") - reduce(Column.__add__, [F.get("classes", F.lit(i)) for i in range(len(found))])
-    return docs.withColumn("classes", F.concat("classes", F.array(rest)))
+    docs = docs.withColumn("text", F.coalesce("text", F.lit("")))
+    trimmed = F.nullif(F.btrim("text", F.lit(" \t\n\x0b\f\r")), F.lit(""))
+    docs = docs.withColumn("words", F.coalesce(F.split(trimmed, "[ \\t-\\r]+"), F.array().cast("array<string>")))
+    # Each word has a space of its own on either side.
+    docs = docs.withColumns({"n_words": F.size("words").cast("long"), "spaced": F.concat(F.lit(" "), F.array_join("words", "  "), F.lit(" "))})
+    docs = docs.withColumn("word_chars", F.length("spaced") - 2 * F.greatest("n_words", F.lit(1)))
+    return _with_classes(docs, "text", F.col("word_chars"))
 
 
 def _repeated_words(docs: DataFrame) -> DataFrame:
@@ -78,17 +86,22 @@ def language_mixes(docs: DataFrame) -> DataFrame:
     Counted over all documents; at most 1,000 rows of at most 200 words. A null language
     counts as the language ''.
     """
-    docs = _measures(docs.select("text", F.coalesce("lang", F.lit("")).alias("lang")))
-    sums = [F.sum(F.get("classes", F.lit(i))).cast("double").alias(f"c{i}") for i in range(N_CLASSES)]
-    totals = stored(docs.groupBy("lang").agg(F.sum("n_words").alias("total"), *sums), "languages")
+    # Cut at each white space, so every piece stands for one, or for the end of its text.
+    pieces = F.explode_outer(F.split(F.coalesce("text", F.lit("")), "[ \\t-\\r]")).alias("word")
+    counts = stored(docs.select(F.coalesce("lang", F.lit("")).alias("lang"), pieces).groupBy("lang", "word").count(), "word-counts")
+    # What a language has of each class follows from its different words and their counts.
+    classes = _with_classes(counts, "word", F.length("word"))
+    sums = [F.sum(F.get("classes", F.lit(i)) * F.col("count")).cast("double").alias(f"c{i}") for i in range(N_CLASSES)]
+    counts = counts.where("word != ''")
+    totals = classes.groupBy("lang").agg(F.sum(F.when(F.col("word") != "", F.col("count"))).alias("total"), *sums)
+    totals = stored(totals, "languages")
     corpus = totals.agg(F.sum("total").alias("corpus"))
-    all_classes = reduce(Column.__add__, [F.col(f"c{i}") for i in range(len(sums))])
+    all_classes = reduce(Column.__add__, [F.col(f"c{i}") for i in range(N_CLASSES)])
     languages = totals.crossJoin(F.broadcast(corpus)).where((F.col("total") > 0) & (F.col("total") * LANGUAGE_SHARE >= F.col("corpus"))).select(
-        "lang", "total", F.array(*[F.col(f"c{i}") / all_classes for i in range(len(sums))]).alias("class_shares")
+        "lang", "total", F.array(*[F.col(f"c{i}") / all_classes for i in range(N_CLASSES)]).alias("class_shares")
     )
-    # The outer form, since Spark would cut the words twice to leave out empty texts.
-    counts = docs.select("lang", F.explode_outer("words").alias("word")).groupBy("lang", F.lower("word").alias("word")).count()
-    common = counts.join(F.broadcast(languages), "lang").where(F.col("word").isNotNull()).where(F.col("count") * COMMON_WORD_SHARE >= F.col("total"))
+    lowered = counts.groupBy("lang", F.lower("word").alias("word")).agg(F.sum("count").alias("count"))
+    common = lowered.join(F.broadcast(languages), "lang").where(F.col("count") * COMMON_WORD_SHARE >= F.col("total"))
     return common.groupBy("lang").agg(
         F.first("class_shares").alias("class_shares"),
         F.sort_array(F.collect_list(F.struct("word", (F.col("count") / F.col("total")).alias("share")))).alias("common"),
@@ -110,14 +123,19 @@ def _scored(docs: DataFrame, row: Column) -> DataFrame:
     docs = _repeated_words(_measures(docs.select(row.alias("row"), "text", F.coalesce("lang", F.lit("")).alias("lang"))))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
     docs = docs.withColumns({
-        "n_symbols": F.get("classes", F.lit(CHARACTER_CLASSES.index(SYMBOLS))).cast("long"),
+        "n_symbols": F.get("classes", F.lit(CHARACTER_CLASSES.index(SYMBOLS))),
         "_lines": lines,
-        "lowered": F.transform("words", F.lower),
+        "spaced": F.lower("spaced"),
     }).withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
     docs = docs.drop("_lines", "text", "words").join(F.broadcast(mixes), "lang", "left")
 
-    n_chars = F.aggregate("classes", F.lit(0).cast("long"), lambda a, b: a + b)
-    found = F.transform("common", lambda c: (F.size("lowered") - F.size(F.array_remove("lowered", c.word))) / F.size("lowered"))
+    n_chars = reduce(Column.__add__, [F.get("classes", F.lit(i)) for i in range(N_CLASSES)])
+    def share(word: Column) -> Column:
+        wanted = F.concat(F.lit(" "), word, F.lit(" "))
+        left = F.replace(F.col("spaced"), wanted, F.lit(""))
+        return (F.octet_length("spaced") - F.octet_length(left)) / F.octet_length(wanted) / F.col("n_words")
+
+    found = F.transform("common", lambda c: share(c.word))
     rest = lambda shares: F.array(F.greatest(1 - F.aggregate(shares, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
     docs = docs.withColumns({
         "base_failed": (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
