@@ -172,6 +172,75 @@ def test_licenses_follow_ordered_rules(spark):
                      4: (["Apache-2.0"], []), 5: ([], []), 6: ([], ["BSD-grant"])}
 
 
+#: Notices as their licences publish them, with made-up holders.
+MIT_TEXT = """MIT License
+
+Copyright (c) 2020 Some Holder
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY.
+"""
+BSD_TEXT = """Copyright (c) 2020, Some Holder
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_ENDORSEMENT = """
+3. Neither the name of %s nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+APACHE_TEXT = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+FOUNDATION_TEXT = """See the NOTICE file for additional information regarding
+copyright ownership.  The ASF licenses this file to You under the Apache License, Version 2.0
+(the "License"); you may not use this file except in compliance with
+the License.  You may obtain a copy of the License at
+"""
+GPL_TEXT = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+"""
+
+
+def test_published_notices_are_found_as_they_are_wrapped(spark):
+    marked = lambda text, mark: "".join(f"{mark} {line}\n" for line in text.split("\n"))
+    named = BSD_TEXT + BSD_ENDORSEMENT
+    cases = [
+        (MIT_TEXT, "MIT"), (marked(MIT_TEXT, " *"), "MIT"), (MIT_TEXT.replace("\n", "\r\n"), "MIT"),
+        (BSD_TEXT, "BSD-2-Clause"), (named % "the copyright holder", "BSD-3-Clause"), (marked(named % "Some Holder Inc.", "//"), "BSD-3-Clause"),
+        (named.replace("1. ", "(1) ").replace("2. ", "(2) ").replace("3. ", "(3) ") % "the University", "BSD-3-Clause"),
+        (APACHE_TEXT, "Apache-2.0"), (marked(APACHE_TEXT, "#"), "Apache-2.0"), (FOUNDATION_TEXT, "Apache-2.0"),
+        (GPL_TEXT, "GPL-3.0-or-later"), (GPL_TEXT.replace("software:", "software;"), "GPL-3.0-or-later"),
+        ("Some tool\nReleased under the MIT License\nby its authors", "MIT"),
+    ]
+    rows = [(i, text) for i, (text, _) in enumerate(cases)]
+    found = {r.doc_id: (r.licenses, r.unmatched) for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: ([name], []) for i, (_, name) in enumerate(cases)}
+
+
 def test_empty_tables(spark, no_docs, tmp_path):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert near_duplicates.drop_near_duplicates(no_docs).count() == 0
