@@ -12,7 +12,8 @@ def with_latest(events: DataFrame, keys: list[str], value: Column, inclusive: bo
     """``events`` with ``latest``: the last non-null ``value`` before the row's time.
 
     ``value`` is a struct whose first field is the row's ``time``; among values of equal
-    time the greatest counts. With ``inclusive``, values of the same instant count too.
+    time the greatest counts. If it starts with another field, the greatest earlier value
+    counts instead of the last. With ``inclusive``, values of the same instant count too.
     Rows without a time or with a null key have none. A key's rows are handled in spans of
     ``hours``, so that a very frequent key is spread over many tasks; what earlier spans
     leave is joined to each span.

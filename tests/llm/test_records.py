@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime, timedelta
 
+import pytest
+
+from calltrail.llm import quotations
 from calltrail.llm.components import connected_components
 from calltrail.llm.quotations import link_conversations
 from calltrail.llm.revisits import resolve_revisits
@@ -23,7 +27,7 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_quotes_link_to_the_latest_earlier_message(spark):
+def test_quotes_link_to_the_message_that_holds_most_of_them(spark):
     rows = [
         (1, at(0), "First words.\n\nMore words here."),
         (2, at(1), "> more  WORDS here\n\nAn answer."),
@@ -39,14 +43,45 @@ def test_quotes_link_to_the_latest_earlier_message(spark):
     assert len(found) == len(rows) and by_id == {
         1: (1, None, "First words.\n\nMore words here."),
         2: (1, 1, "An answer."),
-        3: (3, 5, "A last word.\n\nBye."),  # 2 and 5 wrote it at one time: the greater id counts
+        3: (1, 2, "A last word.\n\nBye."),  # 5 wrote the answer too, but does not quote 1
         4: (4, None, "Alone."),
-        5: (3, None, "An answer."),
+        5: (5, None, "An answer."),
         6: (6, None, "No time."),
         7: (7, None, ""),
     }
 
 
+@pytest.mark.parametrize("common", [quotations.COMMON, 2, 0])
+def test_parents_match_brute_force(spark, common, monkeypatch):
+    # Made-up messages of few passages, so that many share some; parents may be missing.
+    monkeypatch.setattr(quotations, "COMMON", common)
+    draw, messages = random.Random(3), []
+    for i in range(150):
+        parts = [(0, f"word{draw.randrange(25)}") for _ in range(draw.randint(1, 2))]
+        if messages and draw.random() < 0.8:
+            parts = [(level + 1, text) for level, text in draw.choice(messages)[2]] + parts
+        messages.append((i, draw.randrange(i // 2, i + 1), parts))
+    messages = [m for m in messages if m[0] % 5]
+    expected = {}
+    for i, time, parts in messages:
+        quoted, offers = {text: min(n for n, t in parts if n and t == text) for level, text in parts if level}, []
+        for other, earlier, held in messages:
+            levels = [quoted[text] for level, text in held if level == 0 and text in quoted]
+            if earlier < time and levels:
+                offers.append((-min(levels), len({text for _, text in held} & set(quoted)), earlier, other))
+        expected[i] = max(offers)[3] if offers else None
+    rows = [(i, at(time), "\n\n".join(f"{'>' * level} {text}" for level, text in parts)) for i, time, parts in messages]
+    found = link_conversations(spark.createDataFrame(rows, "message_id long, sent_at timestamp, text string")).collect()
+    assert {r.message_id: r.reply_to for r in found} == expected
+
+
+def test_a_missing_parent_leaves_the_link_to_older_messages(spark):
+    # Made-up messages; the one that 2 answers is missing.
+    rows = [(1, at(0), "First words."), (2, at(2), ">> First words.\n> Lost words.\nAn answer.")]
+    found = link_conversations(spark.createDataFrame(rows, "message_id long, sent_at timestamp, text string")).collect()
+    assert {r.message_id: (r.conversation_id, r.reply_to) for r in found} == {1: (1, None), 2: (1, 1)}
+
+
 def test_captures_meet_the_entries_of_their_time(spark):
     entries = [
         ("bad.example", "block", at(10)), ("bad.example", "remove", at(200)), ("good.bad.example", "allow", at(20)),
