@@ -30,10 +30,12 @@ MAX_CHARACTER_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.4
 #: Common words are compared in documents of so many words; below it chance rules.
 MIN_WORDS_FOR_DISTANCE = 80
-#: A word is common if it is at least one in so many words of its language, and a
-#: language has a mix of its own if it has at least one in so many words of the corpus.
-#: So a language has at most 200 common words, and there are at most 1,000 languages.
-COMMON_WORD_SHARE, LANGUAGE_SHARE = 200, 1000
+#: A word is common if it is at least one in so many words of its language. So a language
+#: has at most 200 common words.
+COMMON_WORD_SHARE = 200
+#: A language has a mix of its own if it has so many words, whatever the size of the
+#: corpus. Each common word then occurs ten times at least.
+MIN_LANGUAGE_WORDS = 2000
 
 
 def _with_classes(rows: DataFrame, text: str, word_chars: Column) -> DataFrame:
@@ -83,8 +85,8 @@ def _repeated_words(docs: DataFrame) -> DataFrame:
 def language_mixes(docs: DataFrame) -> DataFrame:
     """Per language its shares of character classes and its common words with theirs.
 
-    Counted over all documents; at most 1,000 rows of at most 200 words. A null language
-    counts as the language ''.
+    Counted over all documents; at most 200 words a language, and null if it has none that
+    are common. A null language counts as the language ''.
     """
     # Cut at each white space, so every piece stands for one, or for the end of its text.
     pieces = F.explode_outer(F.split(F.coalesce("text", F.lit("")), "[ \\t-\\r]")).alias("word")
@@ -94,18 +96,16 @@ def language_mixes(docs: DataFrame) -> DataFrame:
     sums = [F.sum(F.get("classes", F.lit(i)) * F.col("count")).cast("double").alias(f"c{i}") for i in range(N_CLASSES)]
     counts = counts.where("word != ''")
     totals = classes.groupBy("lang").agg(F.sum(F.when(F.col("word") != "", F.col("count"))).alias("total"), *sums)
-    totals = stored(totals, "languages")
-    corpus = totals.agg(F.sum("total").alias("corpus"))
     all_classes = reduce(Column.__add__, [F.col(f"c{i}") for i in range(N_CLASSES)])
-    languages = totals.crossJoin(F.broadcast(corpus)).where((F.col("total") > 0) & (F.col("total") * LANGUAGE_SHARE >= F.col("corpus"))).select(
+    languages = stored(totals.where(F.col("total") >= MIN_LANGUAGE_WORDS).select(
         "lang", "total", F.array(*[F.col(f"c{i}") / all_classes for i in range(N_CLASSES)]).alias("class_shares")
-    )
+    ), "languages")
     lowered = counts.groupBy("lang", F.lower("word").alias("word")).agg(F.sum("count").alias("count"))
-    common = lowered.join(F.broadcast(languages), "lang").where(F.col("count") * COMMON_WORD_SHARE >= F.col("total"))
-    return common.groupBy("lang").agg(
-        F.first("class_shares").alias("class_shares"),
-        F.sort_array(F.collect_list(F.struct("word", (F.col("count") / F.col("total")).alias("share")))).alias("common"),
+    common = lowered.join(languages, "lang").where(F.col("count") * COMMON_WORD_SHARE >= F.col("total")).groupBy("lang").agg(
+        F.sort_array(F.collect_list(F.struct("word", (F.col("count") / F.col("total")).alias("share")))).alias("common")
     )
+    # Stored, so that Spark knows the size when it chooses how to join the documents.
+    return stored(languages.select("lang", "class_shares").join(common, "lang", "left"), "language-mixes")
 
 
 def _distance(own: Column, other: Column) -> Column:
@@ -127,7 +127,7 @@ def _scored(docs: DataFrame, row: Column) -> DataFrame:
         "_lines": lines,
         "spaced": F.lower("spaced"),
     }).withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
-    docs = docs.drop("_lines", "text", "words").join(F.broadcast(mixes), "lang", "left")
+    docs = docs.drop("_lines", "text", "words").join(mixes, "lang", "left")
 
     n_chars = reduce(Column.__add__, [F.get("classes", F.lit(i)) for i in range(N_CLASSES)])
     def share(word: Column) -> Column:
@@ -158,8 +158,9 @@ def score_quality(docs: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id, text and lang; other columns are ignored. A null text has no
     words and fails. The distances are null where they are not judged: in short
-    documents and in languages too rare to have a mix of their own; such documents are
-    kept if they pass the base rules. Repeated rows are judged alike, each on its own.
+    documents and in languages with too few words for a mix of their own, and the distance
+    of words also where none is common; such documents are kept if they pass the other
+    rules. Repeated rows are judged alike, each on its own.
     """
     return _scored(docs, F.col("doc_id")).withColumnRenamed("row", "doc_id")
 

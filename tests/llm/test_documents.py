@@ -112,6 +112,21 @@ def test_quality_rejects_text_unlike_its_language(spark):
     assert [r.doc_id for r in found.where("not kept and not base_failed").collect()] == [999]
 
 
+def test_quality_judges_languages_without_common_words(spark):
+    # Made-up documents whose words are all different, and one of symbols.
+    rows = [(i, " ".join(f"w{chr(97 + i)}{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(150)), "xx") for i in range(20)]
+    rows.append((999, " ".join(f"$$#{k}%%" for k in range(120)), "xx"))
+    found = quality.score_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [r.doc_id for r in found.where("not kept and not base_failed").collect()] == [999]
+
+
+def test_rare_languages_have_a_mix_of_their_own(spark):
+    # Made-up texts: the small language has less than a thousandth of all words.
+    texts = spark.range(0, 400, 1, 8).select(F.expr("repeat('one of the many ', 2500)").alias("text"), F.lit("large").alias("lang"))
+    small = spark.createDataFrame([("la casa de " * 100, "small")] * 10, "text string, lang string")
+    assert {r.lang for r in quality.language_mixes(texts.union(small)).collect()} == {"large", "small"}
+
+
 def encoded(texts, end):
     from tokenizers import Tokenizer
 
