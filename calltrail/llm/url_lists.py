@@ -40,7 +40,9 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     labels = F.split("host", r"\.")
     tails = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     fetches = captures.select(F.col("_host").alias("host"), F.col("fetched_at").alias("time")).dropna().distinct()
-    asked = fetches.select("host", "time", F.explode(tails).alias("domain"))
+    # Most hosts share tails such as 'com' that no entry names.
+    named = entries.select(F.lower("domain").alias("domain")).distinct()
+    asked = fetches.select("host", "time", F.explode(tails).alias("domain")).join(named, "domain", "left_semi")
     listed = validity_intervals(entries).select(
         F.lit(None).cast("string").alias("host"), F.col("from").alias("time"), "domain", "until", "action"
     )

@@ -7,7 +7,8 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from calltrail.llm import quotations
+from calltrail.llm import quotations, url_lists
+from calltrail.llm.asof import with_latest
 from calltrail.llm.components import connected_components
 from calltrail.llm.quotations import link_conversations
 from calltrail.llm.revisits import resolve_revisits
@@ -102,6 +103,20 @@ def test_captures_meet_the_entries_of_their_time(spark):
         2: "bad.example", 3: "bad.example", 5: "good.bad.example", 6: "bad.example"}
 
 
+def test_only_listed_domains_are_looked_up(spark, monkeypatch):
+    asked = set()
+
+    def recorded(events, *args, **options):
+        asked.update(r.domain for r in events.where("host is not null").collect())
+        return with_latest(events, *args, **options)
+
+    monkeypatch.setattr(url_lists, "with_latest", recorded)
+    captures = spark.createDataFrame([("http://a.bad.example/", at(2)), ("http://fine.example/", at(2))], "url string, fetched_at timestamp")
+    entries = spark.createDataFrame([("Bad.example", "block", at(1))], "domain string, action string, changed_at timestamp")
+    assert sorted(r.blocked for r in filter_captures(captures, entries).collect()) == [False, True]
+    assert asked == {"bad.example"}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     header = lambda **h: [(k.replace("_", "-"), v) for k, v in h.items()]
     rows = [
