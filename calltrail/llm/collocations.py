@@ -29,7 +29,8 @@ from calltrail.storage import read_table
 LONGEST, MINIMUM, KEPT = 4, 30, 2000
 #: A phrase is dropped if one that contains it has this part of its occurrences.
 COVERED_PERCENT = 80
-SHARDS = 10
+#: More shards would lower the support in each, and so add phrases that are rare elsewhere.
+SHARDS = 3
 SCALE = 2_000_000
 NO_LANGUAGE = "und"
 
@@ -85,7 +86,8 @@ def write_keys(docs: DataFrame, frequent: Broadcast) -> DataFrame:
             keys = np.insert(keys, words.starts[1:], 0)
             yield pa.record_batch({"key": keys[(keys != 0) | (np.concatenate([[0], keys[:-1]]) != 0)].view(np.int64)})
 
-    return stored(docs.mapInArrow(write, "key long"), "word-keys", compression="zstd")
+    # Room for two million different words, which are then stored as their numbers.
+    return stored(docs.mapInArrow(write, "key long"), "word-keys", **{"compression": "zstd", "parquet.dictionary.page.size": str(1 << 24)})
 
 
 def _phrases(keys: np.ndarray, width: int, known: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +113,9 @@ def mine_shards(keys: DataFrame, width: int, known: list[Broadcast], support: in
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % SHARDS
         for values in _texts(batches):
-            phrases, n = np.unique(_phrases(values, width, [k.value for k in known])[1], return_counts=True)
+            # Shorter keys take less room in the shuffle; equal ones only add candidates.
+            short = _phrases(values, width, [k.value for k in known])[1] & ~np.uint64(0xFFFFFF)
+            phrases, n = np.unique(short, return_counts=True)
             yield pa.record_batch({"phrase": phrases.view(np.int64), "shard": pa.array(np.full(len(n), shard), pa.int32()), "n": n})
 
     counted = keys.mapInArrow(count, "phrase long, shard int, n long").groupBy("phrase", "shard").agg(F.sum("n").alias("n"))
