@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import brute
+import pytest
 from compare import assert_matches_sql, assert_rows_equal, duck_for
 from pyspark.sql import functions as F
 
 from calltrail.plans import raw_files as R
 from calltrail.plans.profile import feature_table, subscriber_profile
-from calltrail.schema import CDR_COLUMNS
-from calltrail.sources.export_files import export_lines, read_export_files, write_export_files
+from calltrail.schema import CDR_COLUMNS, CDR_SCHEMA
+from calltrail.sources.export_files import export_lines, read_export_files, read_layout, write_export_files
 from calltrail.sources.export_lines import parse_export_lines, quarantine_lines
 from calltrail.storage import job_dir
 
@@ -124,3 +128,26 @@ def test_file_reader_can_reject_a_reordered_header(spark, tmp_path):
     with pytest.raises((PySparkException, Py4JJavaError)):
         read_export_files(spark, str(tmp_path), check_header=True).collect()
     assert read_export_files(spark, str(tmp_path)).count() == 1
+
+
+def test_files_of_another_layout(spark, tmp_path):
+    (tmp_path / "a.txt").write_text('Number;Sim;Start;Seconds;Charge;Area;Cell\n"+99;1";s1;2024-01-02 03:04:05;7;1.5;a^b;c\r\n;;;;;;\n\n"say ""hi""";s2;x;8;;A\n')
+    columns = ["callingNumber", "imsi", "callEventStartTimeStamp", "callEventDuration", "chargeAmount", "locationArea", "cellId"]
+    found = read_layout(spark, str(tmp_path), columns, ";", header=True)
+    assert found.schema == CDR_SCHEMA
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        ("s1", dt.datetime(2024, 1, 2, 3, 4, 5), 7, None, None, Decimal("1.5000"), "+99;1", "a^b", "c"),
+        (None,) * 9,
+        ("s2", None, 8, None, None, None, 'say "hi"', "A", None),
+    ], key=str)
+    with pytest.raises(ValueError, match="seconds"):
+        read_layout(spark, str(tmp_path), ["imsi", "seconds"], ";", header=True)
+
+
+@pytest.mark.parametrize("sep", ["\t", "|", ".", "]", "-"])
+def test_layouts_round_trip_without_header(spark, tmp_path, sep):
+    rows = [(f"1{sep}2", None, 5, None, 6, Decimal("-1.2500"), f'"{sep}"', " x ", None), ("3", dt.datetime(2024, 1, 2), None, 1, None, None, "a^b", None, "c")]
+    events = spark.createDataFrame(rows, CDR_SCHEMA)
+    write_export_files(export_lines(events, CDR_COLUMNS, sep), str(tmp_path / "out"), header=None)
+    found = read_layout(spark, str(tmp_path / "out"), CDR_COLUMNS, sep, header=False)
+    assert sorted(map(tuple, found.collect())) == sorted(rows)
