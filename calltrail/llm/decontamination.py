@@ -113,15 +113,21 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int =
     blocks = phrase_blocks(benchmark)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, found in _searched(batches, blocks, width):
+        for shard, found in _searched(batches, _only_block(blocks, width), blocks, width):
             yield found.add_column(0, "doc_id", shard.column("doc_id"))
 
     return docs.select("doc_id", "text").mapInArrow(search, FOUND)
 
 
-def _searched(batches: Iterator[pa.RecordBatch], blocks: list[Broadcast], width: int) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+def _only_block(blocks: list[Broadcast], width: int) -> Phrases | None:
+    """The phrases of the only block, which a task keeps; several blocks are taken in turn."""
+    return Phrases(blocks[0].value, width) if len(blocks) == 1 else None
+
+
+def _searched(
+    batches: Iterator[pa.RecordBatch], loaded: Phrases | None, blocks: list[Broadcast], width: int
+) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
     """Shards of the documents, each with what was found in it."""
-    loaded = Phrases(blocks[0].value, width) if len(blocks) == 1 else None
     for batch in batches:
         at = 0
         while at < len(batch):
@@ -175,18 +181,26 @@ def cut_words(text: str, spans: list) -> str:
 def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with benchmark passages cut out of their texts, and unchanged columns.
 
-    Documents of which no word remains are dropped; those without a passage, null
-    texts among them, stay as they are. ``n_chars``, if there, follows the new text.
+    Words on both sides of a cut become neighbours and may form another passage, so a text is
+    searched and cut until it holds none. Documents of which no word remains are dropped; those
+    without a passage, null texts among them, stay as they are. ``n_chars``, if there, follows
+    the new text.
     """
     blocks = phrase_blocks(benchmark)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, found in _searched(batches, blocks, PHRASE_WORDS):
-            texts, keep = shard.column("text").to_pylist(), np.ones(len(shard), dtype=bool)
-            changed = np.flatnonzero(pc.list_value_length(found.column("spans")).to_numpy())
-            for at in changed.tolist():
-                texts[at] = cut_words(texts[at], found.column("spans")[at].as_py())
-                keep[at] = _WORD.search(texts[at]) is not None
+        loaded = _only_block(blocks, PHRASE_WORDS)
+        for shard, found in _searched(batches, loaded, blocks, PHRASE_WORDS):
+            texts, spans = shard.column("text").to_pylist(), found.column("spans")
+            changed = left = np.flatnonzero(pc.list_value_length(spans).to_numpy())
+            while len(left):
+                for at, some in zip(left.tolist(), spans.filter(pc.greater(pc.list_value_length(spans), 0)).to_pylist()):
+                    texts[at] = cut_words(texts[at], some)
+                again = pa.record_batch({"text": pa.array([texts[at] for at in left.tolist()], pa.string())})
+                spans = _search_shard(again, loaded, blocks, PHRASE_WORDS).column("spans")
+                left = left[pc.list_value_length(spans).to_numpy() > 0]
+            keep = np.ones(len(shard), dtype=bool)
+            keep[changed] = [_WORD.search(texts[at]) is not None for at in changed.tolist()]
             names = shard.schema.names
             shard = shard.set_column(names.index("text"), "text", pa.array(texts, shard.schema.field("text").type))
             if "n_chars" in names:

@@ -44,8 +44,8 @@ def with_passages(messages: DataFrame) -> DataFrame:
     ))).drop("_lines", "_starts")
 
 
-def _hash(text: Column) -> Column:
-    return F.xxhash64(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")))
+def _words(text: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
 def _value(shared: Column, level: Column) -> Column:
@@ -59,7 +59,9 @@ def find_parents(parts: DataFrame) -> DataFrame:
     ``parts`` has message_id, time and passages.
     """
     items = parts.where("message_id is not null and time is not null").select("message_id", "time", F.explode("passages").alias("p"))
-    items = items.groupBy("message_id", "time", _hash(F.col("p.text")).alias("passage")).agg(
+    # Passages of marks alone, such as a line of dashes, are all alike and say nothing.
+    items = items.withColumn("words", _words(F.col("p.text"))).where("words != ''")
+    items = items.groupBy("message_id", "time", F.xxhash64("words").alias("passage")).agg(
         (F.min("p.level") == 0).alias("written"), F.min(F.when(F.col("p.level") > 0, F.col("p.level"))).alias("quoted"))
     items = stored(items, "message-passages")
     common = stored(items.groupBy("passage").count().where(F.col("count") > COMMON).select("passage"), "common")
@@ -108,7 +110,7 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     latest; null if there is none. ``conversation_id`` is the smallest message_id
     that replies connect. ``own_text`` has no quotes. Rows are sorted by conversation and time
     over all partitions, so that written files hold conversations in reply order. A
-    null text quotes and writes nothing; a message without an id or time is linked with none;
+    null text quotes and writes nothing, nor does a passage without letters and digits; a message without an id or time is linked with none;
     repeated rows get the same result each.
     """
     parts = with_passages(messages.select("message_id", F.col("sent_at").alias("time"), "text")).drop("text")

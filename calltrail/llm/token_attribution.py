@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,11 @@ from calltrail.storage import read_table
 #: How the vocabulary cuts texts before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Longer runs of white space are encoded by themselves: the last but one alternative of the
+#: pattern goes back over the whole run, which the library refuses beyond some 700,000 characters.
+LONG_RUN = 100_000
+_LONG_RUNS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_RUN)
+
 _encodings: dict[bytes, tuple] = {}
 
 
@@ -32,17 +38,31 @@ def read_ranks(path: str | None = None) -> bytes:
 
 
 def _encoding(ranks: bytes) -> tuple:
-    """The encoding of this worker process, and the number of bytes of each token."""
+    """The encoding of this worker process, that of runs of white space, and the bytes of each token."""
     if ranks not in _encodings:
         import tiktoken
 
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         sizes = np.zeros(max(merges.values()) + 1, dtype=np.int64)
         sizes[list(merges.values())] = [len(token) for token in merges]
-        _encodings[ranks] = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={}), sizes
+        texts, runs = (tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=merges, special_tokens={}) for pattern in (PATTERN, r"\s+"))
+        _encodings[ranks] = texts, runs, sizes
     return _encodings[ranks]
 
 
+def encode_whole(text: str, texts, runs) -> list[int]:
+    """The ids of ``text``, however much white space it holds in a row.
+
+    A run is one piece, without its last character if something follows: that goes with the rest.
+    """
+    ids, at = [], 0
+    for run in _LONG_RUNS.finditer(text) if len(text) >= LONG_RUN else ():
+        stop = run.end() - (run.end() < len(text))
+        ids += texts.encode_ordinary(text[at : run.start()]) + runs.encode_ordinary(text[run.start() : stop])
+        at = stop
+    return ids + texts.encode_ordinary(text[at:])
+
+
 def allocate(ends: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """The section of each token, -1 for none.
 
@@ -69,12 +89,12 @@ def count_section_tokens(docs: DataFrame, sections: Column, ranks: bytes) -> Dat
     none. Repeated rows are counted each on its own.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, sizes = _encoding(ranks)
+        encoding, runs, sizes = _encoding(ranks)
         for batch in batches:
             totals, outside, counts = [], [], []
             for text, spans in zip(batch.column("text"), batch.column("sections")):
                 text, spans = text.as_py() or "", spans.as_py() or []
-                ends = np.cumsum(sizes[encoding.encode_ordinary(text)]) if text else np.empty(0, np.int64)
+                ends = np.cumsum(sizes[encode_whole(text, encoding, runs)]) if text else np.empty(0, np.int64)
                 edges = np.array([(s["start"], s["end"]) for s in spans], dtype=np.int64).reshape(-1, 2)
                 if not text.isascii():  # from characters to bytes
                     raw = np.frombuffer(text.encode(), np.uint8)

@@ -36,10 +36,11 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     Captures without a host or time match nothing and are not blocked. Repeated rows are
     judged alike.
     """
-    captures = captures.withColumn("_host", host_of(F.col("url")))
+    # The captures' own columns stay in one struct, where no name can clash.
+    fetched = captures.select(F.struct("*").alias("capture"), host_of(F.col("url")).alias("host"), F.col("fetched_at").alias("time"))
     labels = F.split("host", r"\.")
     tails = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    fetches = captures.select(F.col("_host").alias("host"), F.col("fetched_at").alias("time")).dropna().distinct()
+    fetches = fetched.select("host", "time").dropna().distinct()
     # Most hosts share tails such as 'com' that no entry names.
     named = entries.select(F.lower("domain").alias("domain")).distinct()
     asked = fetches.select("host", "time", F.explode(tails).alias("domain")).join(named, "domain", "left_semi")
@@ -49,11 +50,11 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     value = F.when(F.col("action").isNotNull(), F.struct("time", "until", "action"))
     active = with_latest(asked.unionByName(listed, allowMissingColumns=True), ["domain"], value, inclusive=True, hours=24 * 7)
     active = active.where("host is not null and latest is not null and (latest.until is null or time < latest.until)")
-    decided = active.groupBy("host", "time").agg(F.max(F.struct(F.length("domain"), "domain", "latest")).alias("_entry"))
-    decided = decided.select(F.col("host").alias("_host"), F.col("time").alias("_time"), "_entry")
-    joined = captures.alias("c").join(decided.alias("d"), (F.col("c._host") == F.col("d._host")) & (F.col("c.fetched_at") == F.col("d._time")), "left")
-    return joined.select("c.*", "_entry").withColumns({
-        "matched_domain": F.col("_entry.domain"),
-        "listed_since": F.col("_entry.latest.time"),
-        "blocked": F.coalesce(F.col("_entry.latest.action") == "block", F.lit(False)),
-    }).drop("_host", "_entry")
+    decided = active.groupBy("host", "time").agg(F.max(F.struct(F.length("domain"), "domain", "latest")).alias("entry"))
+    added = {
+        "matched_domain": F.col("entry.domain"),
+        "listed_since": F.col("entry.latest.time"),
+        "blocked": F.coalesce(F.col("entry.latest.action") == "block", F.lit(False)),
+    }
+    kept = [F.col("capture")[name].alias(name) for name in captures.columns if name not in added]
+    return fetched.join(decided, ["host", "time"], "left").select(*kept, *[value.alias(name) for name, value in added.items()])

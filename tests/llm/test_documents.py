@@ -89,6 +89,21 @@ def test_benchmark_passages_match_brute_force(spark, docs, texts, block, monkeyp
     assert 3 not in kept and all(kept[i] == texts[i] for i, r in found.items() if not r.spans)
 
 
+@pytest.mark.parametrize("block", [16_000_000, 150])
+def test_no_passage_is_left_where_a_cut_joins_words(spark, block, monkeypatch):
+    monkeypatch.setattr(decontamination.phrase_blocks, "__defaults__", (block,))
+    passage, other = (" ".join(f"{letter}{i}" for i in range(12)) for letter in "pq")
+    within = passage
+    for _ in range(4):  # a copy in the middle of a copy, several times
+        words = within.split()
+        within = " ".join([*passage.split()[:6], *words, *passage.split()[6:]])
+    rows = [(1, f"Start. {within} End."), (2, passage), (3, f"kept {other[:20]}"), (4, None), (5, f"a {passage} b {other} c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, passage), (2, other)], "item_id long, text string")
+    left = decontamination.remove_benchmark_passages(docs, benchmark)
+    assert dict(map(tuple, left.collect())) == {1: "Start. End.", 3: rows[2][1], 4: None, 5: "a b c"}
+
+
 def test_quality_measures_match_brute_force(docs, texts):
     found = {r.doc_id: r for r in quality.score_quality(docs).collect()}
     for i, text in enumerate(texts):
@@ -178,6 +193,22 @@ def test_section_tokens_add_up(docs):
         assert row.n_tokens == row.n_outside + sum(s.n_tokens for s in row.sections)
 
 
+def test_long_white_space_is_encoded_like_any_other(spark, monkeypatch):
+    encoding, runs, _ = token_attribution._encoding(token_attribution.read_ranks())
+    texts = [f"{a}{space * 300}{b}" for space in (" ", "\n", " \n\t", "\u2003") for a in ("", "a", "a.") for b in ("", "b", "1", "(", "\x1c")]
+    texts.append("x".join(texts))
+    monkeypatch.setattr(token_attribution, "_LONG_RUNS", re.compile(token_attribution._LONG_RUNS.pattern.replace("100000", "100")))
+    monkeypatch.setattr(token_attribution, "LONG_RUN", 100)
+    for text in texts:
+        assert token_attribution.encode_whole(text, encoding, runs) == encoding.encode_ordinary(text)
+
+
+def test_a_text_with_two_million_spaces(spark):
+    docs = spark.createDataFrame([(1, "a" + " " * 2_000_000 + "b\nbody")], "doc_id long, text string")
+    (row,) = token_attribution.count_section_tokens(docs, token_attribution.line_sections(F.col("text")), token_attribution.read_ranks()).collect()
+    assert row.n_tokens == 2_000_003 and row.sections[0].n_tokens == 2_000_001  # a, spaces, b; then the line end and the body
+
+
 def test_licenses_follow_ordered_rules(spark):
     bsd = [s for s, i in license_scan.SENTENCES.items() if i.startswith("BSD")]
     rows = [(1, "x.\nReleased under the MIT  License.\nAll rights reserved."), (2, ". ".join(bsd)), (3, ". ".join(bsd[:3])),

@@ -83,6 +83,34 @@ def test_a_missing_parent_leaves_the_link_to_older_messages(spark):
     assert {r.message_id: (r.conversation_id, r.reply_to) for r in found} == {1: (1, None), 2: (1, 1)}
 
 
+def test_quotes_of_marks_alone_link_nothing(spark):
+    # Made-up messages: 1 and 2 share nothing but marks, 3 quotes words too.
+    rows = [(1, at(0), "---\n\nOne thing."), (2, at(2), "> :-)\n\nAnother thing."), (3, at(3), "> ---\n> One thing.\nYes.")]
+    found = link_conversations(spark.createDataFrame(rows, "message_id long, sent_at timestamp, text string")).collect()
+    assert {r.message_id: r.reply_to for r in found} == {1: None, 2: None, 3: 1}
+
+
+def test_captures_match_brute_force(spark):
+    draw = random.Random(4)
+    domains = ["a.example", "b.a.example", "c.b.a.example", "example", "b.example"]
+    entries = [(draw.choice(domains), draw.choice(["block", "allow", "remove"]), at(draw.randrange(60))) for _ in range(60)]
+    captures = [(i, f"http://{draw.choice(['', 'x.', 'ba.'])}{draw.choice(domains)}/", at(draw.randrange(70)), "e", "h", "t", "l") for i in range(300)]
+    expected = {}
+    for i, url, time, *_ in captures:
+        host, holds = url[7:-1], {}
+        for domain in domains:
+            past = [(when, action) for d, action, when in entries if d == domain and when <= time]
+            if past and max(past)[1] != "remove" and (host == domain or host.endswith("." + domain)):
+                holds[len(domain), domain] = max(past)
+        expected[i] = (max(holds)[1], holds[max(holds)][1] == "block") if holds else (None, False)
+    # Further columns whose names the operator uses itself.
+    named = spark.createDataFrame(captures, "id long, url string, fetched_at timestamp, _entry string, host string, time string, latest string")
+    found = filter_captures(named, spark.createDataFrame(entries, "domain string, action string, changed_at timestamp"))
+    assert found.columns == [*named.columns, "matched_domain", "listed_since", "blocked"]
+    assert {r.id: (r.matched_domain, r.blocked) for r in found.collect()} == expected
+    assert filter_captures(named.limit(0), spark.createDataFrame([], "domain string, action string, changed_at timestamp")).count() == 0
+
+
 def test_captures_meet_the_entries_of_their_time(spark):
     entries = [
         ("bad.example", "block", at(10)), ("bad.example", "remove", at(200)), ("good.bad.example", "allow", at(20)),
