@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from calltrail.functions.stats import measure_stats
+
 
 def pivot_stats(df: DataFrame, keys: Sequence[Column], dimension: Column, measure: str, name: str, groups: str) -> DataFrame:
     """One row per distinct ``keys``, with a group of statistics for each dimension value.
@@ -27,3 +29,13 @@ def pivot_stats(df: DataFrame, keys: Sequence[Column], dimension: Column, measur
     )
     group = F.struct(name, "duration_avg", "duration_min", "duration_max", "duration_sum")
     return stats.groupBy(*names).agg(F.sort_array(F.collect_list(group)).alias(groups))
+
+
+def pivot_columns(df: DataFrame, key: str, dimension: str, values: Sequence[str], measure: str) -> DataFrame:
+    """One row per ``key``, with ``<value>_avg``, ``_min``, ``_max`` and ``_sum`` for each of ``values``.
+
+    For callers who know which values they want as columns. Rows of other values are not read
+    further; a key without any of them has no row. One aggregation, whatever the number of values.
+    """
+    columns = [c for value in values for c in measure_stats(measure, value, F.col(dimension) == F.lit(value))]
+    return df.where(F.col(dimension).isin(*values)).groupBy(key).agg(*columns)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from calltrail.operators.dedupe import first_deliveries
 from calltrail.operators.joins import hot_keys, skew_join
+from calltrail.operators.pivots import pivot_columns
 from calltrail.operators.topk import top_k, top_k_per_group
 
 
@@ -51,3 +52,10 @@ def test_shared_dir_is_the_configured_folder(spark):
     assert folder == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     assert spark.sparkContext.getCheckpointDir()
     assert job_dir(spark, "x").startswith(folder + "/x-")
+
+
+def test_pivot_columns_for_wanted_values(spark):
+    rows = [("s", "A 1", 4), ("s", "A 1", 8), ("s", "b", None), ("s", "other", 5), ("t", "b", 3), ("u", "other", 1), ("u", None, 1)]
+    found = pivot_columns(spark.createDataFrame(rows, "imsi string, area string, seconds long"), "imsi", "area", ["A 1", "b"], "seconds")
+    assert found.columns == ["imsi", "A 1_avg", "A 1_min", "A 1_max", "A 1_sum", "b_avg", "b_min", "b_max", "b_sum"]
+    assert sorted(map(tuple, found.collect())) == [("s", 6.0, 4, 8, 12, None, None, None, None), ("t", None, None, None, None, 3.0, 3, 3, 3)]
