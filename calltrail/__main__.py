@@ -14,9 +14,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from calltrail.plans import accounts, archive, cells, churn, deliveries, profile, raw_files, usage
+from calltrail.plans import (
+    accounts, archive, cells, churn, churn_backtest, deliveries, erasure, influence, profile, raw_files, trips, usage,
+)
 
-MODULES = [profile, raw_files, deliveries, archive, usage, cells, accounts, churn]
+MODULES = [profile, raw_files, deliveries, archive, usage, cells, accounts, churn, churn_backtest, influence, trips, erasure]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
