@@ -15,10 +15,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from calltrail.plans import (
-    accounts, archive, cells, churn, churn_backtest, deliveries, erasure, influence, profile, raw_files, trips, usage,
+    accounts, archive, capacity, cells, churn, churn_backtest, circles, deliveries, erasure, influence, profile, raw_files, tenure, trips, usage,
 )
 
-MODULES = [profile, raw_files, deliveries, archive, usage, cells, accounts, churn, churn_backtest, influence, trips, erasure]
+MODULES = [profile, raw_files, deliveries, archive, usage, cells, accounts, churn, churn_backtest, influence, trips, erasure, capacity, circles, tenure]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

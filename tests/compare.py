@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["call_events", "cdr_lines", "accounts", "account_changes", "cells", "churn_labels"]
+TABLES = ["call_events", "cdr_lines", "accounts", "account_changes", "cells", "churn_labels", "line_contacts", "cell_counters"]
 
 
 def _canon(v):
