@@ -32,6 +32,7 @@ FILE_FORMAT = {
     "parquet.dictionary.page.size": str(1 << 20),
     "parquet.enable.dictionary#doc_id": "false",
     "parquet.enable.dictionary#part_start": "false",
+    "parquet.enable.dictionary#n_tokens": "false",
 }
 
 
@@ -39,8 +40,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     """Write the ids of every text of ``docs`` (doc_id, text), in ascending doc_id order.
 
     Columns: ``part`` (number of the range of documents), ``part_start`` (ids of the
-    part before the document), ``doc_id``, ``ids``. ``end_id`` ends each document; a
-    null text has nothing else. Documents without an id come first; rows that repeat
+    part before the document), ``doc_id``, ``n_tokens``, ``ids``. ``end_id`` ends each
+    document; a null text has nothing else. Documents without an id come first; rows that repeat
     an id are all written, in the order of their texts' hashes.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,22 +57,26 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
                     "part": pa.array(np.full(len(some), part, np.int32)),
                     "part_start": pa.array(before + starts[:-1]),
                     "doc_id": some.column("doc_id"),
+                    "n_tokens": pa.array(np.diff(starts)),
                     "ids": lists,
                 })
                 before += int(starts[-1])
 
     order = ["doc_id", F.xxhash64("text")]
     ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.mapInArrow(encode, "part int, part_start long, doc_id long, ids array<int>").write.options(**FILE_FORMAT).parquet(path)
+    ordered.mapInArrow(encode, "part int, part_start long, doc_id long, n_tokens long, ids array<int>").write.options(**FILE_FORMAT).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of `write_token_files` with ``start``, the ids of all documents before."""
+    """doc_id, start (the ids of all documents before), n_tokens and ids of `write_token_files`.
+
+    Ids are read only if they are selected.
+    """
     files = spark.read.parquet(path)
     # One row for each part: the ids it holds are those before its last document and that one's.
-    parts = files.groupBy("part").agg(F.max(F.col("part_start") + F.size("ids")).alias("held"))
+    parts = files.groupBy("part").agg(F.max(F.col("part_start") + F.col("n_tokens")).alias("held"))
     before = parts.select("part", (F.sum("held").over(Window.orderBy("part")) - F.col("held")).alias("before"))
-    return files.join(F.broadcast(before), "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "ids")
+    return files.join(F.broadcast(before), "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 
 def id_checksums(documents: DataFrame) -> DataFrame:

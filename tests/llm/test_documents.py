@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import re
 import zlib
@@ -9,6 +10,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,11 +162,28 @@ def test_token_files_round_trip(spark, texts, tmp_path):
     start, rows = 0, token_files.read_token_files(spark, str(tmp_path / "ids")).orderBy("doc_id")
     sums = {r.doc_id: r for r in token_files.id_checksums(rows).collect()}
     for row, ids in zip(rows.collect(), encoded(texts, 2), strict=True):
-        assert (row.start, row.ids) == (start, ids.tolist())
+        assert (row.start, row.n_tokens, row.ids) == (start, len(ids), ids.tolist())
         assert (sums[row.doc_id].n_tokens, sums[row.doc_id].ids_crc32) == (len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
 
 
+def test_token_files_can_be_read_in_part(spark, tmp_path):
+    # Made-up texts, long enough for several pages.
+    path = str(tmp_path / "ids")
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(1, 40), i -> substr(sha1(concat(id, '-', i)), 1, 6))) AS text")
+    token_files.write_token_files(docs, path, read_tokenizer())
+    positions = token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens")
+    assert "ids:array" not in positions._jdf.queryExecution().executedPlan().toString()
+    for file in glob.glob(f"{path}/*.parquet"):
+        footer = pq.ParquetFile(file).metadata
+        for group in map(footer.row_group, range(footer.num_row_groups)):
+            columns = {c.path_in_schema.split(".")[0]: c for c in map(group.column, range(group.num_columns))}
+            assert all(c.has_offset_index and c.has_column_index for c in columns.values())
+            assert columns["ids"].has_dictionary_page and "RLE_DICTIONARY" in columns["ids"].encodings
+            assert all("DELTA_BINARY_PACKED" in columns[name].encodings for name in ("doc_id", "part_start", "n_tokens"))
+            assert group.total_byte_size < 40 << 20
+
+
 def test_packing_keeps_every_id_once(docs, texts):
     pieces = packing.pack_documents(docs, read_tokenizer(), length=256).toPandas()
     for doc_id, own in pieces.sort_values("start").groupby("doc_id"):
