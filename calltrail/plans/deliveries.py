@@ -118,10 +118,16 @@ def validate(events: DataFrame) -> DataFrame:
 
 def validate_to(events: DataFrame, output_path: str) -> DataFrame:
     """Write valid records to ``<output>/valid=true`` and failing ones, with their
-    reason, to ``<output>/valid=false`` in one pass; return (record_id, file_name,
-    valid, reason) of every row as written."""
-    spark = events.sparkSession
-    validate(events).write.partitionBy("valid").parquet(output_path)
+    reason, to ``<output>/valid=false``; return (record_id, file_name, valid, reason) of
+    every row as written.
+
+    Each folder is written from a scan of its own: splitting the rows in one write would
+    sort all rows of a task in memory first.
+    """
+    spark, checked = events.sparkSession, validate(events)
+    for valid in ("true", "false"):
+        rows = checked.where(F.col("valid") == F.lit(valid == "true")).drop("valid")
+        rows.write.parquet(f"{output_path}/valid={valid}")
     written = spark.read.parquet(output_path)
     return written.select(
         "record_id", "file_name", F.col("valid").cast("boolean").alias("valid"), "reason"
