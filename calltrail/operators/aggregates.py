@@ -64,6 +64,19 @@ def summarize(
     return df.groupBy(*keys).agg(*summary_columns(measures, distinct))
 
 
+def profile_of(df: DataFrame, key: str, aggs: Sequence[Column], distinct: Sequence[tuple[str, str]]) -> DataFrame:
+    """``aggs`` and exact ``distinct`` counts of every non-null ``key``, aggregated apart.
+
+    In one aggregation, Spark keeps room for every one of ``aggs`` with each distinct
+    (key, value) pair. Apart, a pair takes little more than its own text, and only the
+    counted columns are spread over small tasks. ``df`` is read twice.
+    """
+    rows = df.filter(F.col(key).isNotNull())
+    pairs = in_small_tasks(rows.select(key, *[c for c, _ in distinct]), ROWS_PER_TASK // 2)
+    counts = pairs.groupBy(key).agg(*[F.count_distinct(c).alias(name) for c, name in distinct])
+    return rows.groupBy(key).agg(*aggs).join(counts, key)
+
+
 def value_counts(
     df: DataFrame,
     key: str | Sequence[str],

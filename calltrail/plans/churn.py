@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltrail.functions.time import START
-from calltrail.operators.aggregates import in_small_tasks, summary_columns
+from calltrail.operators.aggregates import profile_of, summary_columns
 from calltrail.plans.accounts import active_accounts
 from calltrail.schema import DIMENSIONS, MEASURES
 from calltrail.storage import job_dir, read_table
@@ -33,9 +33,8 @@ STAT_COLUMNS = [f"{p}_{s}" for _, p in MEASURES for s in ("avg", "min", "max", "
 def usage_profile(events: DataFrame) -> DataFrame:
     """Per exact imsi: rows, measure statistics and distinct counts, active days by date."""
     columns = ["imsi", *[c for c, _ in MEASURES + DIMENSIONS], F.to_date(F.col(START)).alias("_day")]
-    rec = in_small_tasks(events.select(*columns)).filter(F.col("imsi").isNotNull())
-    aggs = summary_columns(MEASURES, DIMENSIONS + [("_day", "n_active_days")])
-    return rec.groupBy("imsi").agg(F.count(F.lit(1)).alias("n_events"), *aggs)
+    aggs = [F.count(F.lit(1)).alias("n_events"), *summary_columns(MEASURES, [])]
+    return profile_of(events.select(*columns), "imsi", aggs, DIMENSIONS + [("_day", "n_active_days")])
 
 
 def churn_feature_set(

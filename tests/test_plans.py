@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from calltrail.plans import accounts, cells, deliveries, profile, usage
+from calltrail.plans import accounts, cells, churn, deliveries, profile, usage
 
 
 def _plan(df) -> str:
@@ -63,3 +63,12 @@ def test_no_cartesian_product_or_python_udf(spark, small_dir, events, build):
 def test_dedupe_limits_before_the_shuffle(events):
     plan = _plan(deliveries.cdr_dedupe(events))
     assert "WindowGroupLimit" in plan
+
+
+def _steps(plan: str, name: str) -> list[str]:
+    return re.findall(rf"^\(\d+\) {name}\b.*?(?:\n\n|\Z)", plan, re.M | re.S)
+
+
+def test_usage_profile_keeps_measures_out_of_the_distinct_pairs(events):
+    pairs = _steps(_plan(churn.usage_profile(events)), "Expand")
+    assert len(pairs) == 1 and "callingNumber" in pairs[0] and "chargeAmount" not in pairs[0]
