@@ -17,8 +17,9 @@ from calltrail.functions.stats import measure_stats
 from calltrail.schema import DIMENSIONS, MEASURES
 
 
-# Rows that one task of a summary reads: with exact distinct counts, each takes about 1 KB.
-ROWS_PER_TASK = 500_000
+# Rows that one task of a summary reads: with exact distinct counts beside other statistics,
+# each takes up to 2 KB.
+ROWS_PER_TASK = 100_000
 
 
 def in_small_tasks(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -72,7 +73,7 @@ def profile_of(df: DataFrame, key: str, aggs: Sequence[Column], distinct: Sequen
     counted columns are spread over small tasks. ``df`` is read twice.
     """
     rows = df.filter(F.col(key).isNotNull())
-    pairs = in_small_tasks(rows.select(key, *[c for c, _ in distinct]), ROWS_PER_TASK // 2)
+    pairs = in_small_tasks(rows.select(key, *[c for c, _ in distinct]), 2 * ROWS_PER_TASK)
     counts = pairs.groupBy(key).agg(*[F.count_distinct(c).alias(name) for c, name in distinct])
     return rows.groupBy(key).agg(*aggs).join(counts, key)
 

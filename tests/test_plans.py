@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from calltrail.operators.aggregates import in_small_tasks
 from calltrail.plans import accounts, cells, churn, deliveries, profile, usage
 
 
@@ -72,3 +73,8 @@ def _steps(plan: str, name: str) -> list[str]:
 def test_usage_profile_keeps_measures_out_of_the_distinct_pairs(events):
     pairs = _steps(_plan(churn.usage_profile(events)), "Expand")
     assert len(pairs) == 1 and "callingNumber" in pairs[0] and "chargeAmount" not in pairs[0]
+
+
+def test_a_summary_reads_few_rows_in_each_task(spark):
+    rows = spark.range(300_000, numPartitions=1)
+    assert in_small_tasks(rows).rdd.getNumPartitions() >= 3
