@@ -10,6 +10,7 @@ import pytest
 
 from calltrail.operators.aggregates import in_small_tasks
 from calltrail.plans import accounts, cells, churn, deliveries, profile, usage
+from calltrail.streaming.jobs import first_deliveries_in_batch
 
 
 def _plan(df) -> str:
@@ -78,3 +79,13 @@ def test_usage_profile_keeps_measures_out_of_the_distinct_pairs(events):
 def test_a_summary_reads_few_rows_in_each_task(spark):
     rows = spark.range(300_000, numPartitions=1)
     assert in_small_tasks(rows).rdd.getNumPartitions() >= 3
+
+
+def test_first_deliveries_shuffle_whole_records_once(spark, events):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(first_deliveries_in_batch(events, events.select("record_id").limit(5)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum("extensions" in step for step in _steps(plan, "Exchange")) == 1
