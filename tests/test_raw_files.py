@@ -57,6 +57,13 @@ def test_quarantine_matches_brute_force(spark, odd_dir):
     assert accepted.count() + quarantined.count() == len(brute.data_lines(lines.toPandas()))
 
 
+def test_a_line_is_split_once(spark):
+    lines = spark.createDataFrame([("f", 1, "header")], "file_name string, line_no long, line string")
+    for rows in (parse_export_lines(lines), *quarantine_lines(lines)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("regexp_extract_all") == 1
+
+
 def test_header_check_matches_sql(spark, odd_dir):
     assert_matches_sql(R.run_csv_header_check(spark, odd_dir), duck_for(odd_dir), R.CSV_HEADER_CHECK_SQL)
 
