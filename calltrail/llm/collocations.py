@@ -58,10 +58,19 @@ def _coded(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, pa.DictionaryArray
     return words, keys, langs
 
 
+def _few_texts(batches: Iterator[pa.RecordBatch], size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``size`` bytes of text, as words take many times their room."""
+    for batch in batches:
+        part = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(), dtype=np.int64) // size
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+        for start, stop in zip(cuts, cuts[1:]):
+            yield batch.slice(start, stop - start)
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """lang, word, its key and number of occurrences n."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_texts(batches):
             words, keys, langs = _coded(batch)
             lang = np.repeat(langs.indices.to_numpy(), np.diff(words.starts))
             _, first, n = np.unique(keys, return_index=True, return_counts=True)
@@ -80,7 +89,7 @@ def write_keys(docs: DataFrame, frequent: Broadcast) -> DataFrame:
     """The texts as word keys, each text followed by 0. Words that are not frequent, which no
     frequent phrase can hold, are 0 as well, and runs of 0 are one."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_texts(batches):
             words, keys, _ = _coded(batch)
             keys[~may_hold(frequent.value, keys)] = 0
             keys = np.insert(keys, words.starts[1:], 0)
@@ -90,22 +99,63 @@ def write_keys(docs: DataFrame, frequent: Broadcast) -> DataFrame:
     return stored(docs.mapInArrow(write, "key long"), "word-keys", **{"compression": "zstd", "parquet.dictionary.page.size": str(1 << 24)})
 
 
-def _phrases(keys: np.ndarray, width: int, known: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Start and key of each phrase of ``width`` words. ``known`` has, for each width from 2, a
-    filter that a phrase's parts of that width must pass."""
-    starts, phrase = np.flatnonzero(keys), keys
-    for size in range(2, width + 1):
-        # Both parts of one word less are phrases.
-        there = np.zeros(len(keys) + 1, dtype=bool)
-        there[starts] = True
-        starts = starts[there[starts + 1]]
-        starts = starts[keys[starts + size - 1] != 0]
-        longer = np.zeros_like(keys)
-        longer[starts] = _mixed(phrase[starts], keys[starts + size - 1])
-        phrase = longer
-        if size - 2 < len(known):
-            starts = starts[may_hold(known[size - 2], phrase[starts])]
-    return starts, phrase[starts]
+def _phrases(keys: np.ndarray, width: int, known: list[np.ndarray], span: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Start and key of each phrase of ``width`` words, those of ``span`` words at a time. ``known``
+    has, for each width from 2, a filter that a phrase's parts of that width must pass."""
+    for at in range(0, len(keys), span):
+        part = keys[at : at + span + width - 1]
+        starts, phrase = np.flatnonzero(part), part
+        for size in range(2, width + 1):
+            # Both parts of one word less are phrases.
+            there = np.zeros(len(part) + 1, dtype=bool)
+            there[starts] = True
+            starts = starts[there[starts + 1]]
+            starts = starts[part[starts + size - 1] != 0]
+            longer = np.zeros_like(part)
+            longer[starts] = _mixed(phrase[starts], part[starts + size - 1])
+            phrase = longer
+            if size - 2 < len(known):
+                starts = starts[may_hold(known[size - 2], phrase[starts])]
+        starts = starts[starts < span]
+        yield starts + at, phrase[starts]
+
+
+def _groups(new: np.ndarray, size: int = 1 << 17) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """First row and number of rows of each group, ``size`` groups at a time. ``new`` tells of each
+    row whether a group starts there."""
+    first = np.append(np.flatnonzero(new), len(new))
+    for at in range(0, len(first) - 1, size):
+        part = first[at : at + size + 1]
+        yield part[:-1], np.diff(part)
+
+
+def _short_counts(keys: np.ndarray, width: int, known: list[np.ndarray], shard: int) -> Iterator[pa.RecordBatch]:
+    """How often each phrase of ``width`` words occurs, by a shortened key."""
+    short, found = np.empty_like(keys), 0
+    for _, phrases in _phrases(keys, width, known):
+        # Shorter keys take less room in the shuffle; equal ones only add candidates.
+        short[found : found + len(phrases)] = phrases & ~np.uint64(0xFFFFFF)
+        found += len(phrases)
+    short = short[:found]
+    short.sort()
+    new = np.ones(found, dtype=bool)
+    new[1:] = short[1:] != short[:-1]
+    for first, n in _groups(new):
+        yield pa.record_batch({"phrase": short[first].view(np.int64), "shard": pa.array(np.full(len(n), shard), pa.int32()), "n": n})
+
+
+def _exact_counts(keys: np.ndarray, width: int, known: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """How often each phrase of ``width`` words occurs, told apart by all its words, not by a hash of them."""
+    starts = np.concatenate([np.empty(0, np.int64), *(starts for starts, _ in _phrases(keys, width, known))])
+    starts = starts[np.lexsort([keys[starts + i] for i in range(width)])]
+    new = np.zeros(len(starts), dtype=bool)
+    new[:1] = True
+    for i in range(width):
+        word = keys[starts + i]
+        new[1:] |= word[1:] != word[:-1]
+    for first, n in _groups(new):
+        words = keys[starts[first][:, None] + np.arange(width)].view(np.int64)
+        yield pa.record_batch({"words": pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * width, pa.int32()), pa.array(words.ravel())), "a": n})
 
 
 def mine_shards(keys: DataFrame, width: int, known: list[Broadcast], support: int) -> DataFrame:
@@ -113,10 +163,7 @@ def mine_shards(keys: DataFrame, width: int, known: list[Broadcast], support: in
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % SHARDS
         for values in _texts(batches):
-            # Shorter keys take less room in the shuffle; equal ones only add candidates.
-            short = _phrases(values, width, [k.value for k in known])[1] & ~np.uint64(0xFFFFFF)
-            phrases, n = np.unique(short, return_counts=True)
-            yield pa.record_batch({"phrase": phrases.view(np.int64), "shard": pa.array(np.full(len(n), shard), pa.int32()), "n": n})
+            yield from _short_counts(values, width, [k.value for k in known], shard)
 
     counted = keys.mapInArrow(count, "phrase long, shard int, n long").groupBy("phrase", "shard").agg(F.sum("n").alias("n"))
     return counted.where(F.col("n") >= support).select("phrase")
@@ -131,9 +178,11 @@ def _texts(batches: Iterator[pa.RecordBatch], size: int = 1 << 22) -> Iterator[n
         if count >= size:
             keys = np.concatenate(held)
             stop = len(keys) - int(np.argmax(keys[::-1] == 0)) if (keys == 0).any() else 0
+            # A copy, as a view would keep the whole piece in memory.
+            held, count = [keys[stop:].copy()], len(keys) - stop
             if stop:
                 yield keys[:stop]
-            held, count = [keys[stop:]], len(keys) - stop
+            del keys
     yield np.concatenate(held)
 
 
@@ -142,15 +191,7 @@ def count_phrases(keys: DataFrame, known: list[Broadcast]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for values in _texts(batches):
             for width in range(2, len(known) + 2):
-                starts, phrases = _phrases(values, width, [k.value for k in known])
-                # Phrases are told apart by all their words, not by a hash of them.
-                order = np.lexsort([values[starts + i] for i in range(width)])
-                words = values[starts[order][:, None] + np.arange(width)]
-                first = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]).any(axis=1)])[: len(words)])
-                yield pa.record_batch({
-                    "words": pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1) * width, pa.int32()), pa.array(words[first].view(np.int64).ravel())),
-                    "a": np.diff([*first, len(words)]),
-                })
+                yield from _exact_counts(values, width, [k.value for k in known])
 
     return keys.mapInArrow(count, "words array<long>, a long").groupBy("words").agg(F.sum("a").alias("a"))
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +70,39 @@ def test_other_limits_and_pieces_of_a_long_text(texts, monkeypatch):
     assert sorted(map(tuple, phrases.select("lang", "phrase", "a", "l", "r", "n", "score").collect())) == sorted(row[:1] + row[2:] for row in expected)
 
 
+@pytest.mark.parametrize("words, count", [
+    (2_000, lambda keys: collocations._short_counts(keys, 2, [], 0)),
+    (5, lambda keys: collocations._exact_counts(keys, 3, [])),
+])
+def test_counting_takes_little_memory(words, count):
+    keys = np.random.default_rng(1).integers(0, words, 1 << 22).astype(np.uint64)
+    tracemalloc.start()
+    try:
+        rows = [len(batch) for batch in count(keys)]
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(rows) > 50 and max(rows) <= 1 << 17
+    assert most < 4.5 * keys.nbytes
+
+
+def test_phrases_across_spans_are_found_once():
+    keys = np.random.default_rng(2).integers(0, 9, 1_000).astype(np.uint64)
+    for width in (2, 3, 4):
+        (starts, phrases), = collocations._phrases(keys, width, [])
+        assert starts.tolist() == [i for i in range(1_001 - width) if keys[i : i + width].all()]
+        parts = list(collocations._phrases(keys, width, [], span=7))
+        assert np.concatenate([p[0] for p in parts]).tolist() == starts.tolist()
+        assert np.concatenate([p[1] for p in parts]).tolist() == phrases.tolist()
+
+
+def test_texts_are_handled_a_few_at_a_time():
+    batch = pa.record_batch({"text": ["a" * n for n in (3, 0, 30, 2, 2, 9)]})
+    parts = list(collocations._few_texts([batch, batch[:0]], 10))
+    assert sum((p.column("text").to_pylist() for p in parts), []) == batch.column("text").to_pylist()
+    assert len(parts) > 3
+
+
 def test_no_texts(spark):
     nothing = spark.createDataFrame([], "text string, lang string")
     assert collocations.top_collocations(nothing).count() == 0
